@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from storeline import session
 from storeline.plans import bronze as bronze_plan
+from storeline.plans import customers, orders, profiling, quality, sales
 from storeline.plans import dimensions as dims
-from storeline.plans import orders
 from storeline.sources import feeds
 from storeline.sources.tables import TableStore
 
@@ -185,3 +185,217 @@ def full_refresh(spark: SparkSession, feed_dir: str) -> DataFrame:
             orders.gold_fact_order_items(store.read("silver.order_items")))
 
     return spark.createDataFrame(counts, "layer string, table_name string, row_count bigint")
+
+
+# ---------------------------------------------------------------- current state
+
+def _current(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return orders.current_order_lines(_feed(spark, feed_dir, feeds.ORDER_LINE))
+
+
+def _priced_current(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return orders.priced_lines(_current(spark, feed_dir))
+
+
+def _latest_customers(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return dims.latest_customers(_feed(spark, feed_dir, feeds.CUSTOMER))
+
+
+def _sales_wide_full(spark: SparkSession, feed_dir: str) -> DataFrame:
+    products = dims.latest_products(_feed(spark, feed_dir, feeds.PRODUCT))
+    return sales.sales_wide_full(_priced_current(spark, feed_dir), _latest_customers(spark, feed_dir), products)
+
+
+def _orders_fact(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return orders.gold_fact_orders(_priced_current(spark, feed_dir))
+
+
+def upsert_order_lines_latest(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Current state of every order line, the latest delivery winning; writes silver.order_lines_current."""
+    return TableStore(spark).write(_current(spark, feed_dir), "silver.order_lines_current")
+
+
+def customer_upsert_latest(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """One current row per customer, the latest file winning; writes silver.customers_current."""
+    return TableStore(spark).write(_latest_customers(spark, feed_dir), "silver.customers_current")
+
+
+def customer_history_scd2(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Dated attribute versions per customer; writes silver.customer_history."""
+    history = dims.customer_history(_feed(spark, feed_dir, feeds.CUSTOMER))
+    return TableStore(spark).write(history, "silver.customer_history")
+
+
+def gold_fact_orders(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """One row per order summed from its current lines; writes gold.fact_orders."""
+    return TableStore(spark).write(_orders_fact(spark, feed_dir), "gold.fact_orders")
+
+
+def sales_wide(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Current lines with customer region and product brand and category codes."""
+    return sales.sales_wide(_sales_wide_full(spark, feed_dir))
+
+
+# ---------------------------------------------------------------- sales reports
+
+def daily_sales_by_channel(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return sales.daily_sales_by_channel(_priced_current(spark, feed_dir))
+
+
+def running_revenue_by_channel(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return sales.running_revenue_by_channel(sales.daily_sales_by_channel(_priced_current(spark, feed_dir)))
+
+
+def monthly_sales_by_region(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return sales.monthly_sales_by_region(_sales_wide_full(spark, feed_dir))
+
+
+def sales_by_brand_category(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return sales.sales_by_brand_category(_sales_wide_full(spark, feed_dir))
+
+
+def sales_cube_region_channel_month(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return sales.sales_cube_region_channel_month(_sales_wide_full(spark, feed_dir))
+
+
+def channel_month_pivot(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return sales.channel_month_pivot(_priced_current(spark, feed_dir))
+
+
+def currency_exposure(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return sales.currency_exposure(_priced_current(spark, feed_dir))
+
+
+def weekend_vs_weekday_sales(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return sales.weekend_vs_weekday_sales(_priced_current(spark, feed_dir))
+
+
+def quarterly_growth(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return sales.quarterly_growth(_priced_current(spark, feed_dir))
+
+
+def discount_depth_by_brand(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return sales.discount_depth_by_brand(_sales_wide_full(spark, feed_dir))
+
+
+def country_currency_mismatch(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return sales.country_currency_mismatch(_current(spark, feed_dir), _latest_customers(spark, feed_dir))
+
+
+def top_products_by_revenue(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return sales.top_products_by_revenue(_priced_current(spark, feed_dir))
+
+
+def top_customers_by_revenue(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return sales.top_customers_by_revenue(_priced_current(spark, feed_dir))
+
+
+def coupon_codes_used(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return sales.coupon_codes_used(_current(spark, feed_dir))
+
+
+def coupon_effectiveness(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return sales.coupon_effectiveness(_orders_fact(spark, feed_dir))
+
+
+def basket_size_distribution(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return sales.basket_size_distribution(_orders_fact(spark, feed_dir))
+
+
+def approx_daily_active_customers(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return sales.approx_daily_active_customers(_current(spark, feed_dir))
+
+
+def approx_net_amount_quantiles(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return sales.approx_net_amount_quantiles(_priced_current(spark, feed_dir))
+
+
+def price_change_events(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return sales.price_change_events(_current(spark, feed_dir))
+
+
+def customer_rfm(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return customers.customer_rfm(_priced_current(spark, feed_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return customers.customer_cohort_retention(_current(spark, feed_dir))
+
+
+def new_vs_returning_customers(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return customers.new_vs_returning_customers(_priced_current(spark, feed_dir))
+
+
+# ---------------------------------------------------------------- profiling and quality
+
+def _dimension_feeds(spark: SparkSession, feed_dir: str) -> dict[str, DataFrame]:
+    return {spec.name: _feed(spark, feed_dir, spec) for spec in feeds.DIMENSION_FEEDS}
+
+
+def table_shape(spark: SparkSession, feed_dir: str) -> DataFrame:
+    session.prepare(spark)
+    delivered = {spec.name: feeds.read_feed_as_delivered(spark, feed_dir, spec) for spec in feeds.ALL_FEEDS}
+    return profiling.table_shape(delivered)
+
+
+def null_key_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return profiling.null_key_counts(_feed(spark, feed_dir, feeds.CUSTOMER))
+
+
+def distinct_category_codes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return profiling.distinct_category_codes(_feed(spark, feed_dir, feeds.BRAND))
+
+
+def duplicate_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return profiling.duplicate_keys(_dimension_feeds(spark, feed_dir))
+
+
+def duplicate_key_count(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return profiling.duplicate_key_count(_dimension_feeds(spark, feed_dir))
+
+
+def negative_rating_products(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return profiling.negative_rating_products(_feed(spark, feed_dir, feeds.PRODUCT))
+
+
+def customers_missing_id_or_phone(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return profiling.customers_missing_id_or_phone(_feed(spark, feed_dir, feeds.CUSTOMER))
+
+
+def preview_rows(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return profiling.preview_rows(_feed(spark, feed_dir, feeds.ORDER_LINE))
+
+
+def parse_failure_report(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return profiling.parse_failure_report(_feed(spark, feed_dir, feeds.ORDER_LINE),
+                                          _feed(spark, feed_dir, feeds.PRODUCT),
+                                          _feed(spark, feed_dir, feeds.CALENDAR))
+
+
+def feed_schema_check(spark: SparkSession, feed_dir: str) -> DataFrame:
+    session.prepare(spark)
+    delivered = {spec.name: feeds.read_feed_as_delivered(spark, feed_dir, spec).schema
+                 for spec in feeds.ALL_FEEDS}
+    return profiling.feed_schema_check(spark, delivered)
+
+
+def product_dim_fanout(spark: SparkSession, feed_dir: str) -> DataFrame:
+    products = dims.silver_products(_bronze(spark, feed_dir, feeds.PRODUCT))
+    brands = dims.silver_brands(_bronze(spark, feed_dir, feeds.BRAND))
+    categories = dims.silver_categories(_bronze(spark, feed_dir, feeds.CATEGORY))
+    return profiling.product_dim_fanout(dims.gold_dim_products(products, brands, categories), products)
+
+
+def quarantine_bad_order_lines(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Order lines with fields that fail to parse; writes quality.order_line_quarantine."""
+    bad = orders.quarantine_order_lines(_feed(spark, feed_dir, feeds.ORDER_LINE))
+    return TableStore(spark).write(bad, "quality.order_line_quarantine")
+
+
+def orphan_keys_report(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return quality.orphan_keys_report(_current(spark, feed_dir), _feed(spark, feed_dir, feeds.CUSTOMER),
+                                      _feed(spark, feed_dir, feeds.PRODUCT), _feed(spark, feed_dir, feeds.CALENDAR))
+
+
+def late_arrival_report(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return quality.late_arrival_report(_feed(spark, feed_dir, feeds.ORDER_LINE))
