@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from storeline import session
 from storeline.plans import bronze as bronze_plan
-from storeline.plans import customers, orders, profiling, quality, sales
+from storeline.plans import copurchase, customers, modelling, orders, profiling, quality, sales
 from storeline.plans import dimensions as dims
 from storeline.sources import feeds
 from storeline.sources.tables import TableStore
@@ -399,3 +399,40 @@ def orphan_keys_report(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def late_arrival_report(spark: SparkSession, feed_dir: str) -> DataFrame:
     return quality.late_arrival_report(_feed(spark, feed_dir, feeds.ORDER_LINE))
+
+
+# ---------------------------------------------------------------- co-purchase graph
+
+def frequently_bought_pairs(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return copurchase.frequently_bought_pairs(_current(spark, feed_dir))
+
+
+def _pairs_table(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Frequent pairs, stored once so the iterative graph jobs read a small table."""
+    pairs = copurchase.frequently_bought_pairs(_current(spark, feed_dir))
+    return TableStore(spark).write(pairs, "gold.frequent_product_pairs")
+
+
+def product_bundle_components(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return copurchase.product_bundle_components(_pairs_table(spark, feed_dir))
+
+
+def product_copurchase_rank(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return copurchase.product_copurchase_rank(_pairs_table(spark, feed_dir))
+
+
+# ---------------------------------------------------------------- modelling
+
+def customer_segments_kmeans(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Customers clustered into value segments by recency, frequency and monetary value."""
+    return modelling.customer_segments(_priced_current(spark, feed_dir))
+
+
+def product_recommendations(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Ten unbought products per customer, by co-purchase similarity to what they bought."""
+    return modelling.product_recommendations(_current(spark, feed_dir))
+
+
+def demand_forecast(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Daily units per product for the four weeks after the last order day."""
+    return modelling.demand_forecast(_current(spark, feed_dir))
