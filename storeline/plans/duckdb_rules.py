@@ -183,10 +183,10 @@ sales_wide_full AS (
 )"""
 
 
-def with_current(body: str, *extra_ctes: str) -> str:
+def with_current(body: str, *extra_ctes: str, recursive: bool = False) -> str:
     """A statement over the priced current lines (and optional extra CTEs)."""
     ctes = ",".join([CURRENT_LINES_CTE, *extra_ctes])
-    return f"WITH {ctes}\n{body}"
+    return f"WITH {'RECURSIVE ' if recursive else ''}{ctes}\n{body}"
 
 
 def with_sales_wide(body: str) -> str:

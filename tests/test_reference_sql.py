@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from storeline import jobs
-from storeline.plans import dimensions_sql, orders_sql, profiling_sql, sales_sql
+from storeline.plans import copurchase_sql, dimensions_sql, orders_sql, profiling_sql, sales_sql
 from tests.conftest import assert_same_rows, data_dir
 
 AUDIT = ("ingested_at", "processed_at")
@@ -63,6 +63,8 @@ CASES = {
     "parse_failure_report": (jobs.parse_failure_report, profiling_sql.PARSE_FAILURE_REPORT),
     "orphan_keys_report": (jobs.orphan_keys_report, profiling_sql.ORPHAN_KEYS_REPORT),
     "late_arrival_report": (jobs.late_arrival_report, profiling_sql.LATE_ARRIVAL_REPORT),
+    "frequently_bought_pairs": (jobs.frequently_bought_pairs, copurchase_sql.FREQUENTLY_BOUGHT_PAIRS),
+    "product_bundle_components": (jobs.product_bundle_components, copurchase_sql.PRODUCT_BUNDLE_COMPONENTS),
 }
 
 
