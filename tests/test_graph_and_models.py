@@ -139,28 +139,26 @@ def test_segments_separate_clear_groups(spark):
     assert seg["c2"] == 0
 
 
-def test_recommendations_beat_popularity_on_held_out_purchases(spark):
-    # Made-up purchase history with two taste groups buying from separate product families.
+def test_recommendations_find_held_out_complements(spark):
+    # Made-up orders: products come in complementary pairs (2k, 2k + 1) that
+    # customers buy together. Each customer buys one whole pair and one half pair;
+    # the missing partner is held out and should be recommended.
     rng = random.Random(11)
     rows, held = [], {}
-    for c in range(80):
-        family = ["a", "b"][c % 2]
-        items = rng.sample(range(20), 6)
-        for i in items[:-1]:
-            rows.append((f"c{c}", f"{family}{i:02d}"))
-        held[f"c{c}"] = f"{family}{items[-1]:02d}"
-    for c in range(80):
-        rows.append((f"c{c}", "popular"))
-    df = spark.createDataFrame(rows, "customer_id string, product_id string")
-    recs = modelling.product_recommendations(df, per_customer=5).collect()
-    by_customer = {}
-    for r in recs:
-        by_customer.setdefault(r.customer_id, []).append(r.product_id)
-    hits = sum(held[c] in by_customer.get(c, []) for c in held)
-    same_family = sum(all(p[0] == held[c][0] for p in by_customer.get(c, [])) for c in held)
-    assert same_family == len(held)
-    assert hits / len(held) > 5 / 20
-    bought = set(rows)
+    for c in range(120):
+        k1, k2 = rng.sample(range(6), 2)
+        rows += [(f"c{c}", f"o{c}-1", f"p{2 * k1:02d}"), (f"c{c}", f"o{c}-1", f"p{2 * k1 + 1:02d}")]
+        rows += [(f"c{c}", f"o{c}-2", f"p{2 * k2:02d}"), (f"c{c}", f"o{c}-2", "bag")]
+        held[f"c{c}"] = f"p{2 * k2 + 1:02d}"
+    df = spark.createDataFrame(rows, "customer_id string, order_id string, product_id string")
+    recs = modelling.product_recommendations(df, per_customer=1, min_orders=3).collect()
+    top = {r.customer_id: r.product_id for r in recs}
+    hits = sum(top.get(c) == p for c, p in held.items())
+    bought = {(c, p) for c, _, p in rows}
+    popularity = Counter(p for _, _, p in rows)
+    baseline = sum(max((p for p in popularity if (c, p) not in bought), key=lambda p: (popularity[p], p)) == want
+                   for c, want in held.items())
+    assert hits / len(held) > 0.9 and hits > 3 * baseline
     assert not any((r.customer_id, r.product_id) in bought for r in recs)
 
 
