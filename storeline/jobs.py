@@ -11,7 +11,6 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from storeline import session
 from storeline.plans import bronze as bronze_plan
@@ -387,9 +386,13 @@ def product_dim_fanout(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def quarantine_bad_order_lines(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Order lines with fields that fail to parse; writes quality.order_line_quarantine."""
-    bad = orders.quarantine_order_lines(_feed(spark, feed_dir, feeds.ORDER_LINE))
-    return TableStore(spark).write(bad, "quality.order_line_quarantine")
+    """Split delivered order lines: lines with fields that fail to parse go to
+    quality.order_line_quarantine (returned), the others to quality.order_lines_passed
+    in the bronze layout, ready for the silver build."""
+    store = TableStore(spark)
+    passed, bad = orders.split_parse_failures(_feed(spark, feed_dir, feeds.ORDER_LINE))
+    store.write(bronze_plan.bronze_table(passed, feeds.ORDER_LINE), "quality.order_lines_passed")
+    return store.write(bad, "quality.order_line_quarantine")
 
 
 def orphan_keys_report(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -436,3 +439,8 @@ def product_recommendations(spark: SparkSession, feed_dir: str) -> DataFrame:
 def demand_forecast(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Daily units per product for the four weeks after the last order day."""
     return modelling.demand_forecast(_current(spark, feed_dir))
+
+
+def order_line_corrections(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Order lines re-delivered with different values, with the fields that changed."""
+    return quality.order_line_corrections(orders.clean_order_lines(_feed(spark, feed_dir, feeds.ORDER_LINE)))

@@ -105,3 +105,18 @@ FROM (SELECT CAST(timezone('UTC', landed_at) AS DATE) AS landing_day,
              floor((epoch_us(landed_at) - epoch_us(ts)) / 3600000000) AS delay
       FROM (SELECT landed_at, {_TS} AS ts FROM order_line_feed) WHERE ts IS NOT NULL)
 GROUP BY landing_day"""
+
+_VERSION = ["dt", "order_ts", "customer_id", "product_id", "quantity", "unit_price_currency", "unit_price",
+            "discount_pct", "tax_amount", "channel", "coupon_code"]
+
+ORDER_LINE_CORRECTIONS = with_current(f"""
+SELECT order_id, item_seq, versions, deliveries, first_file, last_file,
+       list_filter([{', '.join(f"CASE WHEN n_{c} > 1 THEN '{c}' END" for c in _VERSION)}],
+                   lambda x: x IS NOT NULL) AS changed_fields
+FROM (SELECT order_id, item_seq,
+             count(DISTINCT ({', '.join(_VERSION)})) AS versions, count(*) AS deliveries,
+             arg_min(source_file, (landed_at, source_file)) AS first_file,
+             arg_max(source_file, (landed_at, source_file)) AS last_file,
+             {', '.join(f"count(DISTINCT ROW({c})) AS n_{c}" for c in _VERSION)}
+      FROM cleaned_lines GROUP BY order_id, item_seq)
+WHERE versions > 1""")

@@ -44,3 +44,34 @@ def late_arrival_report(order_lines: DataFrame) -> DataFrame:
         F.count_if(F.col("delay") >= 24).alias("late_lines"),
         F.count_if(F.col("delay") >= 168).alias("very_late_lines"),
         F.max("delay").cast("long").alias("max_delay_hours"))
+
+
+# Fields of a cleaned order line that make up its delivered version.
+VERSION_FIELDS = ("dt", "order_ts", "customer_id", "product_id", "quantity", "unit_price_currency", "unit_price",
+                  "discount_pct", "tax_amount", "channel", "coupon_code")
+
+
+def order_line_corrections(cleaned: DataFrame) -> DataFrame:
+    """Order lines delivered more than once with different cleaned values: per
+    (order_id, item_seq) the number of distinct versions, the deliveries, the first
+    and last landing file, and the fields whose values differ between deliveries.
+
+    Deliveries are first collapsed to distinct versions (one partial aggregation),
+    then each key compares its versions with plain min/max aggregates; a field
+    changed when its smallest and largest value differ (NULL counts as a value).
+    """
+    key = ["order_id", "item_seq"]
+    arrival = F.struct("landed_at", "source_file")
+    versions = cleaned.groupBy(*key, *VERSION_FIELDS).agg(
+        F.count(F.lit(1)).alias("n"), F.min(arrival).alias("first"), F.max(arrival).alias("last"))
+    spread = [(F.min(F.struct(c)) != F.max(F.struct(c))).alias(c) for c in VERSION_FIELDS]
+    per_key = versions.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.sum("n").alias("deliveries"),
+        F.min("first").getField("source_file").alias("first_file"),
+        F.max("last").getField("source_file").alias("last_file"),
+        *spread)
+    changed = F.filter(F.array(*[F.when(F.col(c), F.lit(c)) for c in VERSION_FIELDS]), lambda x: x.isNotNull())
+    return per_key.where(F.col("versions") > 1).select(
+        "order_id", "item_seq", "versions", "deliveries", "first_file", "last_file",
+        changed.alias("changed_fields"))

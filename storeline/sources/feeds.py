@@ -81,16 +81,18 @@ def read_feed_as_delivered(spark: SparkSession, feed_dir: str, spec: FeedSpec) -
     return spark.read.parquet(feed_path(feed_dir, spec))
 
 
-def read_csv_feed(spark: SparkSession, glob: str, spec: FeedSpec) -> DataFrame:
+def read_csv_feed(spark: SparkSession, glob: str, spec: FeedSpec, lineage_path: bool = False) -> DataFrame:
     """Read a folder of CSV files with a header and the feed's declared data schema.
 
     Columns bind by position; malformed fields become NULL (permissive mode).
-    The lineage column is the base name of each row's file and, for order lines,
-    ``landed_at`` is the file's modification time.
+    The lineage column is the base name of each row's file (its full path with
+    ``lineage_path``) and, for order lines, ``landed_at`` is the file's
+    modification time.
     """
     df = spark.read.csv(glob, schema=spec.data, header=True, mode="PERMISSIVE",
                         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    lineage = {spec.lineage[0]: F.col("_metadata.file_name")}
+    source = "_metadata.file_path" if lineage_path else "_metadata.file_name"
+    lineage = {spec.lineage[0]: F.col(source)}
     if "landed_at" in spec.lineage:
         lineage["landed_at"] = F.col("_metadata.file_modification_time")
     return df.withColumns(lineage).select(*spec.schema.fieldNames())

@@ -12,6 +12,10 @@ files and never counts a line twice.
 * ``customer_totals`` keeps running totals per customer.
 * ``write_first_deliveries`` drops re-delivered lines, remembering each key for
   a retention period of arrival time.
+* ``write_line_changes`` keeps every cleaned delivery; ``current_lines`` merges
+  them into the current state of each order line (latest delivery wins). The
+  merge is a max per key, so it gives the same table for any split into batches
+  and a replayed batch changes nothing.
 
 Aggregations are written with ``update`` output mode to a change log: each
 micro-batch overwrites its own ``batch_id=<n>`` folder, so a replayed batch
@@ -26,7 +30,7 @@ from pyspark.sql import functions as F
 
 from storeline.functions.pricing import price_columns
 from storeline.operators.dedup import first_by_key, latest_by_key
-from storeline.plans.orders import LINE_KEY, RAW_ORDER_COLUMNS, parsed_order_fields
+from storeline.plans.orders import LINE_KEY, RAW_ORDER_COLUMNS, clean_order_lines, latest_lines, parsed_order_fields
 from storeline.sources.feeds import ORDER_LINE
 
 DEDUP_COLUMNS = RAW_ORDER_COLUMNS + ["source_file", "landed_at"]
@@ -107,6 +111,21 @@ def latest_from_changelog(spark: SparkSession, table_dir: str, keys: list[str])
     return latest_by_key(log, keys, order=["batch_id"]).select(*columns)
 
 
+# ---------------------------------------------------------------- current state
+
+def write_line_changes(lines: DataFrame, table_dir: str, checkpoint: str) -> None:
+    """Append each micro-batch's cleaned lines to ``table_dir/batch_id=<n>``."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        clean_order_lines(batch).write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+
+    _run(lines.writeStream.foreachBatch(sink), checkpoint)
+
+
+def current_lines(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Current order lines merged from all batches written by ``write_line_changes``."""
+    return latest_lines(spark.read.parquet(table_dir).drop("batch_id"))
+
+
 # ---------------------------------------------------------------- deduplication
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:

@@ -65,6 +65,7 @@ CASES = {
     "late_arrival_report": (jobs.late_arrival_report, profiling_sql.LATE_ARRIVAL_REPORT),
     "frequently_bought_pairs": (jobs.frequently_bought_pairs, copurchase_sql.FREQUENTLY_BOUGHT_PAIRS),
     "product_bundle_components": (jobs.product_bundle_components, copurchase_sql.PRODUCT_BUNDLE_COMPONENTS),
+    "order_line_corrections": (jobs.order_line_corrections, profiling_sql.ORDER_LINE_CORRECTIONS),
 }
 
 
