@@ -8,6 +8,8 @@ table, so downstream work reads stored files rather than recomputing lineage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -150,39 +152,47 @@ def order_fact_refresh(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def full_refresh(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Rebuild all 16 bronze, silver and gold tables in layer order and report the
-    rows written to each. Each layer reads the tables of the layer before it."""
+    rows written to each. Each layer reads the tables of the layer before it; the
+    tables of one layer are independent and are written concurrently, so small
+    dimension builds share the cluster with the order line build."""
     run_ts = _run_time()
     store = TableStore(spark)
     store.create_namespaces()
-    counts: list[tuple[str, str, int]] = []
-
-    def publish(layer: str, query: str, table: str, df: DataFrame, rule: str = "merge") -> None:
-        store.write(df, table, rule=rule)
-        counts.append((layer, query, store.row_count(table)))
-
-    for query, (table, spec) in BRONZE_TABLES.items():
-        publish("bronze", query, table, _bronze(spark, feed_dir, spec, run_ts))
-
-    publish("silver", "silver_brands", "silver.brands", dims.silver_brands(store.read("bronze.brands")))
-    publish("silver", "silver_categories", "silver.categories",
-            dims.silver_categories(store.read("bronze.categories")))
-    publish("silver", "silver_products", "silver.products", dims.silver_products(store.read("bronze.products")))
-    publish("silver", "silver_customers", "silver.customers",
-            dims.silver_customers(store.read("bronze.customers")))
-    publish("silver", "silver_calendar", "silver.calendar", dims.silver_calendar(store.read("bronze.calendar")),
-            rule="strict")
-    publish("silver", "silver_order_items", "silver.order_items",
-            orders.silver_order_items(store.read("bronze.order_items"), run_ts))
-
-    publish("gold", "gold_dim_products", "gold.dim_products",
-            dims.gold_dim_products(store.read("silver.products"), store.read("silver.brands"),
-                                   store.read("silver.categories")), rule="replace")
-    publish("gold", "gold_dim_customers", "gold.dim_customers",
-            dims.gold_dim_customers(store.read("silver.customers")))
-    publish("gold", "gold_dim_date", "gold.dim_date", dims.gold_dim_date(store.read("silver.calendar")))
-    publish("gold", "gold_fact_order_items", "gold.fact_order_items",
-            orders.gold_fact_order_items(store.read("silver.order_items")))
 
+    def publish(layer: str, builds: list[tuple[str, str, Callable[[], DataFrame], str]]) -> list[tuple[str, str, int]]:
+        def build(item):
+            query, table, plan, rule = item
+            store.write(plan(), table, rule=rule)
+            return layer, query, store.row_count(table)
+
+        with ThreadPoolExecutor(max_workers=len(builds)) as pool:
+            return list(pool.map(build, builds))
+
+    counts = publish("bronze", [
+        (query, table, (lambda spec=spec: _bronze(spark, feed_dir, spec, run_ts)), "merge")
+        for query, (table, spec) in BRONZE_TABLES.items()])
+    counts += publish("silver", [
+        ("silver_brands", "silver.brands", lambda: dims.silver_brands(store.read("bronze.brands")), "merge"),
+        ("silver_categories", "silver.categories",
+         lambda: dims.silver_categories(store.read("bronze.categories")), "merge"),
+        ("silver_products", "silver.products", lambda: dims.silver_products(store.read("bronze.products")), "merge"),
+        ("silver_customers", "silver.customers",
+         lambda: dims.silver_customers(store.read("bronze.customers")), "merge"),
+        ("silver_calendar", "silver.calendar", lambda: dims.silver_calendar(store.read("bronze.calendar")),
+         "strict"),
+        ("silver_order_items", "silver.order_items",
+         lambda: orders.silver_order_items(store.read("bronze.order_items"), run_ts), "merge"),
+    ])
+    counts += publish("gold", [
+        ("gold_dim_products", "gold.dim_products",
+         lambda: dims.gold_dim_products(store.read("silver.products"), store.read("silver.brands"),
+                                        store.read("silver.categories")), "replace"),
+        ("gold_dim_customers", "gold.dim_customers",
+         lambda: dims.gold_dim_customers(store.read("silver.customers")), "merge"),
+        ("gold_dim_date", "gold.dim_date", lambda: dims.gold_dim_date(store.read("silver.calendar")), "merge"),
+        ("gold_fact_order_items", "gold.fact_order_items",
+         lambda: orders.gold_fact_order_items(store.read("silver.order_items")), "merge"),
+    ])
     return spark.createDataFrame(counts, "layer string, table_name string, row_count bigint")
 
 

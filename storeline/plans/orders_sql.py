@@ -46,7 +46,9 @@ SELECT order_id, item_seq, landing_file AS source_file, unit_price_currency, qua
        tax_amount, gross_amount, discount_amount, net_amount, net_amount_inr
 FROM ({priced('parsed')})"""
 
-UPSERT_ORDER_LINES_LATEST = with_current(f"SELECT {', '.join(CURRENT_LINE_COLUMNS)} FROM current_lines")
+# Landing times are shown as UTC wall-clock timestamps.
+UPSERT_ORDER_LINES_LATEST = with_current(
+    f"SELECT {', '.join(CURRENT_LINE_COLUMNS[:-1])}, timezone('UTC', landed_at) AS landed_at FROM current_lines")
 
 GOLD_FACT_ORDERS_CTE = """
 orders_fact AS (
