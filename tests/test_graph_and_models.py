@@ -91,9 +91,14 @@ def test_weighted_pagerank_matches_dense_power_iteration(spark):
 
 
 def test_rank_desc_ties(spark):
-    df = spark.createDataFrame([("a", 3.0), ("b", 5.0), ("c", 3.0), ("d", 1.0)], "k string, v double")
+    df = spark.createDataFrame([("a", 3.0), ("b", 5.0), ("c", 3.0), ("d", 1.0), ("e", None)], "k string, v double")
     got = {r.k: r.rank for r in graph.rank_desc(df, "v").collect()}
-    assert got == {"b": 1, "a": 2, "c": 2, "d": 4}
+    assert got == {"b": 1, "a": 2, "c": 2, "d": 4, "e": None}
+    rng = random.Random(1)
+    values = [float(rng.randrange(40)) for _ in range(2000)]
+    many = spark.createDataFrame(list(enumerate(values)), "k long, v double")
+    got = {r.k: r.rank for r in graph.rank_desc(many, "v", buckets=7).collect()}
+    assert got == {i: 1 + sum(1 for w in values if w > x) for i, x in enumerate(values)}
 
 
 def test_top_ties_and_approximate_reports(spark):
