@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from storeline.plans.dimensions_sql import (
-    SILVER_BRANDS_WITHOUT_AUDIT, SILVER_CALENDAR_CTE, SILVER_CATEGORIES_CTE, SILVER_CUSTOMERS_WITHOUT_AUDIT,
-    SILVER_PRODUCTS_WITHOUT_AUDIT,
+    GOLD_DIM_PRODUCTS_CTE, SILVER_BRANDS_WITHOUT_AUDIT, SILVER_CALENDAR_CTE, SILVER_CATEGORIES_CTE,
+    SILVER_CUSTOMERS_WITHOUT_AUDIT, SILVER_PRODUCTS_WITHOUT_AUDIT,
 )
 from storeline.plans.duckdb_rules import CALENDAR_DATE, ORDER_FIELDS, PRODUCT_FIELDS, parse_timestamp, with_current
 from storeline.plans.orders import PARSED_FIELDS
@@ -120,3 +120,42 @@ FROM (SELECT order_id, item_seq,
              {', '.join(f"count(DISTINCT ROW({c})) AS n_{c}" for c in _VERSION)}
       FROM cleaned_lines GROUP BY order_id, item_seq)
 WHERE versions > 1""")
+
+_SPARK_TYPE_NAMES = "CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' WHEN 'FLOAT' THEN 'float' " \
+                    "WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' ELSE lower(data_type) END"
+
+_DECLARED = ", ".join(f"('{spec.name}', '{f.name}', '{f.dataType.simpleString()}')"
+                      for spec in FEEDS.values() for f in spec.schema.fields)
+
+FEED_SCHEMA_CHECK = f"""
+WITH declared(feed, column_name, expected_type) AS (VALUES {_DECLARED}),
+present AS (
+    SELECT table_name AS feed, column_name, {_SPARK_TYPE_NAMES} AS actual_type
+    FROM information_schema.columns
+    WHERE table_name IN ({', '.join(f"'{n}'" for n in FEEDS)}))
+SELECT COALESCE(d.feed, p.feed) AS feed, COALESCE(d.column_name, p.column_name) AS column_name,
+       d.expected_type, p.actual_type,
+       COALESCE(d.expected_type IS NOT NULL AND p.actual_type IS NOT NULL AND d.expected_type = p.actual_type,
+                false) AS ok
+FROM declared d FULL OUTER JOIN present p ON d.feed = p.feed AND d.column_name = p.column_name"""
+
+_BRONZE_COUNTS = [("bronze_brands", "brand_feed"), ("bronze_categories", "category_feed"),
+                  ("bronze_products", "product_feed"), ("bronze_calendar", "calendar_feed"),
+                  ("bronze_customers", "customer_feed"), ("bronze_order_items", "order_line_feed")]
+
+_SILVER_GOLD_COUNTS = [
+    ("silver", "silver_brands", "silver_brands"), ("silver", "silver_categories", "silver_categories"),
+    ("silver", "silver_products", "silver_products"),
+    ("silver", "silver_customers", f"({SILVER_CUSTOMERS_WITHOUT_AUDIT})"),
+    ("silver", "silver_calendar", "silver_calendar"), ("silver", "silver_order_items", "silver_lines"),
+    ("gold", "gold_dim_products", "gold_products"),
+    ("gold", "gold_dim_customers", f"({SILVER_CUSTOMERS_WITHOUT_AUDIT})"),
+    ("gold", "gold_dim_date", "silver_calendar"), ("gold", "gold_fact_order_items", "silver_lines"),
+]
+
+FULL_REFRESH = f"""
+WITH {SILVER_LINES_CTE}, {SILVER_CALENDAR_CTE}, {GOLD_DIM_PRODUCTS_CTE}
+""" + "\nUNION ALL\n".join(
+    [f"SELECT 'bronze' AS layer, '{name}' AS table_name, count(*) AS row_count FROM {feed}"
+     for name, feed in _BRONZE_COUNTS]
+    + [f"SELECT '{layer}', '{name}', count(*) FROM {source}" for layer, name, source in _SILVER_GOLD_COUNTS])

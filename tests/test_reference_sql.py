@@ -66,6 +66,8 @@ CASES = {
     "frequently_bought_pairs": (jobs.frequently_bought_pairs, copurchase_sql.FREQUENTLY_BOUGHT_PAIRS),
     "product_bundle_components": (jobs.product_bundle_components, copurchase_sql.PRODUCT_BUNDLE_COMPONENTS),
     "order_line_corrections": (jobs.order_line_corrections, profiling_sql.ORDER_LINE_CORRECTIONS),
+    "full_refresh": (jobs.full_refresh, profiling_sql.FULL_REFRESH),
+    "feed_schema_check": (jobs.feed_schema_check, profiling_sql.FEED_SCHEMA_CHECK),
 }
 
 
