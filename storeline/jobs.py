@@ -255,16 +255,21 @@ def running_revenue_by_channel(spark: SparkSession, feed_dir: str) -> DataFrame:
     return sales.running_revenue_by_channel(sales.daily_sales_by_channel(_priced_current(spark, feed_dir)))
 
 
+def _latest_products(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return dims.latest_products(_feed(spark, feed_dir, feeds.PRODUCT))
+
+
 def monthly_sales_by_region(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return sales.monthly_sales_by_region(_sales_wide_full(spark, feed_dir))
+    return sales.monthly_sales_by_region(_priced_current(spark, feed_dir), _latest_customers(spark, feed_dir))
 
 
 def sales_by_brand_category(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return sales.sales_by_brand_category(_sales_wide_full(spark, feed_dir))
+    return sales.sales_by_brand_category(_priced_current(spark, feed_dir), _latest_products(spark, feed_dir))
 
 
 def sales_cube_region_channel_month(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return sales.sales_cube_region_channel_month(_sales_wide_full(spark, feed_dir))
+    return sales.sales_cube_region_channel_month(_priced_current(spark, feed_dir),
+                                                 _latest_customers(spark, feed_dir))
 
 
 def channel_month_pivot(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -284,7 +289,7 @@ def quarterly_growth(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def discount_depth_by_brand(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return sales.discount_depth_by_brand(_sales_wide_full(spark, feed_dir))
+    return sales.discount_depth_by_brand(_priced_current(spark, feed_dir), _latest_products(spark, feed_dir))
 
 
 def country_currency_mismatch(spark: SparkSession, feed_dir: str) -> DataFrame:

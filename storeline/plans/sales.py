@@ -3,8 +3,10 @@
 Every report starts from the priced current lines (one row per order line, its
 latest delivery) and aggregates them. Aggregations run partial-then-final, so a
 hot key (one reseller account, one popular product, one channel) is collapsed
-inside each map task before the shuffle; windows run only over small
-pre-aggregated tables (days per channel, selling days per product).
+inside each map task before the shuffle. Reports by region or brand aggregate
+lines first and join the dimensions to those aggregates, never to every line;
+windows run only over small pre-aggregated tables (days per channel, selling
+days per product).
 """
 
 from __future__ import annotations
@@ -22,11 +24,7 @@ def sales_wide_full(priced_current: DataFrame, latest_customers: DataFrame, late
     """Current lines with the customer's region and the product's codes, plus the
     pricing columns other reports need. Both dimensions hold one row per key, so
     lines never multiply."""
-    regions = latest_customers.select(
-        "customer_id", lookups.region_of("country", "state").alias("_region"))
-    codes = latest_products.select("product_id", "brand_code", "category_code")
-    joined = priced_current.join(regions, "customer_id", "left").join(codes, "product_id", "left")
-    return joined.withColumn("region", F.coalesce(F.col("_region"), F.lit(lookups.OTHER_REGION))).drop("_region")
+    return _with_codes(_with_region(priced_current, latest_customers), latest_products)
 
 
 def sales_wide(full: DataFrame) -> DataFrame:
@@ -49,28 +47,51 @@ def running_revenue_by_channel(daily: DataFrame) -> DataFrame:
                         F.sum("revenue_inr").over(w).alias("running_inr"))
 
 
-def monthly_sales_by_region(wide: DataFrame) -> DataFrame:
-    return wide.where(F.col("dt").isNotNull()).groupBy(dates.month_start("dt").alias("month"), "region").agg(
-        F.sum("net_amount_inr").alias("revenue_inr"),
+def _with_region(df: DataFrame, latest_customers: DataFrame) -> DataFrame:
+    regions = latest_customers.select("customer_id", lookups.region_of("country", "state").alias("_region"))
+    return df.join(regions, "customer_id", "left") \
+        .withColumn("region", F.coalesce(F.col("_region"), F.lit(lookups.OTHER_REGION))).drop("_region")
+
+
+def _with_codes(df: DataFrame, latest_products: DataFrame) -> DataFrame:
+    return df.join(latest_products.select("product_id", "brand_code", "category_code"), "product_id", "left")
+
+
+def monthly_sales_by_region(priced_current: DataFrame, latest_customers: DataFrame) -> DataFrame:
+    """Revenue, orders and buying customers per month and customer region.
+    Lines are first summed per (month, customer, order), so only those groups,
+    not every line, meet the customer join."""
+    per = priced_current.where(F.col("dt").isNotNull()).groupBy(
+        dates.month_start("dt").alias("month"), "customer_id", "order_id").agg(
+        F.sum("net_amount_inr").alias("_inr"))
+    return _with_region(per, latest_customers).groupBy("month", "region").agg(
+        F.sum("_inr").alias("revenue_inr"),
         F.count_distinct("order_id").alias("orders"),
         F.count_distinct("customer_id").alias("customers"))
 
 
-def sales_by_brand_category(wide: DataFrame) -> DataFrame:
-    return wide.groupBy("brand_code", "category_code").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("quantity").alias("quantity"),
-        F.sum("net_amount_inr").alias("revenue_inr"))
+def sales_by_brand_category(priced_current: DataFrame, latest_products: DataFrame) -> DataFrame:
+    """Lines, units and revenue per product brand and category code. Lines are
+    first summed per product, so the product join sees one row per product."""
+    per = priced_current.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("quantity").alias("_qty"), F.sum("net_amount_inr").alias("_inr"))
+    return _with_codes(per, latest_products).groupBy("brand_code", "category_code").agg(
+        F.sum("_lines").alias("lines"),
+        F.sum("_qty").alias("quantity"),
+        F.sum("_inr").alias("revenue_inr"))
 
 
-def sales_cube_region_channel_month(wide: DataFrame) -> DataFrame:
+def sales_cube_region_channel_month(priced_current: DataFrame, latest_customers: DataFrame) -> DataFrame:
     """Revenue rolled up (month, region, channel) -> (month, region) -> (month) -> total.
-    ``level`` counts the rolled-up columns."""
-    rolled = wide.where(F.col("dt").isNotNull()).withColumn("month", dates.month_start("dt")) \
-        .rollup("month", "region", "channel").agg(
-            (F.grouping("month") + F.grouping("region") + F.grouping("channel")).cast("int").alias("level"),
-            F.count(F.lit(1)).alias("lines"),
-            F.sum("net_amount_inr").alias("revenue_inr"))
+    ``level`` counts the rolled-up columns. Lines are first summed per (month,
+    customer, channel) before the customer join and the roll-up."""
+    per = priced_current.where(F.col("dt").isNotNull()).groupBy(
+        dates.month_start("dt").alias("month"), "customer_id", "channel").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("net_amount_inr").alias("_inr"))
+    rolled = _with_region(per, latest_customers).rollup("month", "region", "channel").agg(
+        (F.grouping("month") + F.grouping("region") + F.grouping("channel")).cast("int").alias("level"),
+        F.sum("_lines").alias("lines"),
+        F.sum("_inr").alias("revenue_inr"))
     return rolled.select("month", "region", "channel", "level", "lines", "revenue_inr")
 
 
@@ -117,25 +138,35 @@ def quarterly_growth(priced_current: DataFrame) -> DataFrame:
     return out.select("year", "quarter", "revenue_inr", "previous_inr", growth.alias("growth"))
 
 
-def discount_depth_by_brand(full: DataFrame) -> DataFrame:
+def discount_depth_by_brand(priced_current: DataFrame, latest_products: DataFrame) -> DataFrame:
+    """How often and how deeply each brand is discounted, with the discount in
+    rupees. Lines are first summed per product, then joined to product codes."""
     rate = lookups.inr_rate("unit_price_currency")
-    return full.groupBy("brand_code").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("discount_pct") > 0).alias("discounted_lines"),
-        F.avg("discount_pct").alias("avg_discount_pct"),
-        F.sum(F.col("discount_amount") * rate).alias("discount_inr"))
+    per = priced_current.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.count_if(F.col("discount_pct") > 0).alias("_discounted"),
+        F.sum("discount_pct").alias("_pct_sum"),
+        F.count("discount_pct").alias("_pct_n"),
+        F.sum(F.col("discount_amount") * rate).alias("_inr"))
+    return _with_codes(per, latest_products).groupBy("brand_code").agg(
+        F.sum("_lines").alias("lines"),
+        F.sum("_discounted").alias("discounted_lines"),
+        F.try_divide(F.sum("_pct_sum"), F.sum("_pct_n")).alias("avg_discount_pct"),
+        F.sum("_inr").alias("discount_inr"))
 
 
 def country_currency_mismatch(current: DataFrame, latest_customers: DataFrame) -> DataFrame:
-    """Lines billed in a currency other than the customer's home currency."""
+    """Lines billed in a currency other than the customer's home currency. Lines
+    are first counted per (customer, currency), so the customer join sees at most
+    one row per customer and currency."""
     cust = latest_customers.select("customer_id", "country",
                                    lookups.home_currency("country").alias("home_currency")) \
         .where(F.col("home_currency").isNotNull())
-    lines = current.select("customer_id", text.normalize_currency("unit_price_currency").alias("currency")) \
-        .where(F.col("currency").isNotNull())
-    joined = lines.join(cust, "customer_id", "inner").where(F.col("currency") != F.col("home_currency"))
+    per = current.select("customer_id", text.normalize_currency("unit_price_currency").alias("currency")) \
+        .where(F.col("currency").isNotNull()).groupBy("customer_id", "currency").agg(F.count(F.lit(1)).alias("_n"))
+    joined = per.join(cust, "customer_id", "inner").where(F.col("currency") != F.col("home_currency"))
     return joined.groupBy("country", "home_currency", "currency").agg(
-        F.count(F.lit(1)).alias("lines"),
+        F.sum("_n").alias("lines"),
         F.count_distinct("customer_id").alias("customers"))
 
 
