@@ -248,10 +248,12 @@ def sales_wide(spark: SparkSession, feed_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- sales reports
 
 def daily_sales_by_channel(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Daily lines, orders, units and rupee revenue per published sales channel."""
     return sales.daily_sales_by_channel(_priced_current(spark, feed_dir))
 
 
 def running_revenue_by_channel(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Daily rupee revenue per channel with its running total since the channel's first day."""
     return sales.running_revenue_by_channel(sales.daily_sales_by_channel(_priced_current(spark, feed_dir)))
 
 
@@ -260,83 +262,103 @@ def _latest_products(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def monthly_sales_by_region(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Monthly rupee revenue, orders and buying customers per customer sales region."""
     return sales.monthly_sales_by_region(_priced_current(spark, feed_dir), _latest_customers(spark, feed_dir))
 
 
 def sales_by_brand_category(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Lines, units and rupee revenue per current product brand and category code."""
     return sales.sales_by_brand_category(_priced_current(spark, feed_dir), _latest_products(spark, feed_dir))
 
 
 def sales_cube_region_channel_month(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Rupee revenue rolled up by month, region and channel with subtotals and a total."""
     return sales.sales_cube_region_channel_month(_priced_current(spark, feed_dir),
                                                  _latest_customers(spark, feed_dir))
 
 
 def channel_month_pivot(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """One row per month with rupee revenue in website, mobile, store and other columns."""
     return sales.channel_month_pivot(_priced_current(spark, feed_dir))
 
 
 def currency_exposure(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Sales per billing currency in that currency and in rupees, flagging currencies without a rate."""
     return sales.currency_exposure(_priced_current(spark, feed_dir))
 
 
 def weekend_vs_weekday_sales(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Orders, rupee revenue and selling days per month, weekend against weekday."""
     return sales.weekend_vs_weekday_sales(_priced_current(spark, feed_dir))
 
 
 def quarterly_growth(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Rupee revenue per calendar quarter with growth over the preceding quarter."""
     return sales.quarterly_growth(_priced_current(spark, feed_dir))
 
 
 def discount_depth_by_brand(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """How often and how deeply each brand is discounted, with the discount in rupees."""
     return sales.discount_depth_by_brand(_priced_current(spark, feed_dir), _latest_products(spark, feed_dir))
 
 
 def country_currency_mismatch(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Lines billed in a currency other than the home currency of the customer's country."""
     return sales.country_currency_mismatch(_current(spark, feed_dir), _latest_customers(spark, feed_dir))
 
 
 def top_products_by_revenue(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The twenty products earning the most rupees, ties at the cut kept."""
     return sales.top_products_by_revenue(_priced_current(spark, feed_dir))
 
 
 def top_customers_by_revenue(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The twenty customers spending the most rupees with their orders, ties kept."""
     return sales.top_customers_by_revenue(_priced_current(spark, feed_dir))
 
 
 def coupon_codes_used(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Coupon codes in use (trimmed, lower-cased) with the lines and orders carrying them."""
     return sales.coupon_codes_used(_current(spark, feed_dir))
 
 
 def coupon_effectiveness(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Order value, discount and size of orders with a coupon against orders without."""
     return sales.coupon_effectiveness(_orders_fact(spark, feed_dir))
 
 
 def basket_size_distribution(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Orders per number of lines, their share and average rupee value."""
     return sales.basket_size_distribution(_orders_fact(spark, feed_dir))
 
 
 def approx_daily_active_customers(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Distinct buying customers per day from a HyperLogLog++ sketch, with exact line counts."""
     return sales.approx_daily_active_customers(_current(spark, feed_dir))
 
 
 def approx_net_amount_quantiles(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of rupee line value per channel from a quantile sketch."""
     return sales.approx_net_amount_quantiles(_priced_current(spark, feed_dir))
 
 
 def price_change_events(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Days on which a product's lowest selling price in a currency changed from its previous selling day."""
     return sales.price_change_events(_current(spark, feed_dir))
 
 
 def customer_rfm(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Recency, frequency and monetary value per customer, with first and last order days."""
     return customers.customer_rfm(_priced_current(spark, feed_dir))
 
 
 def customer_cohort_retention(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Monthly retention of customers grouped by the month of their first order."""
     return customers.customer_cohort_retention(_current(spark, feed_dir))
 
 
 def new_vs_returning_customers(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per month, new and returning buying customers with their rupee revenue."""
     return customers.new_vs_returning_customers(_priced_current(spark, feed_dir))
 
 
@@ -347,46 +369,56 @@ def _dimension_feeds(spark: SparkSession, feed_dir: str) -> dict[str, DataFrame]
 
 
 def table_shape(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Rows and columns of every raw feed and the rows left after its silver cleaning."""
     session.prepare(spark)
     delivered = {spec.name: feeds.read_feed_as_delivered(spark, feed_dir, spec) for spec in feeds.ALL_FEEDS}
     return profiling.table_shape(delivered)
 
 
 def null_key_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Customers without an id, then customers with an id but without a phone."""
     return profiling.null_key_counts(_feed(spark, feed_dir, feeds.CUSTOMER))
 
 
 def distinct_category_codes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Brands' distinct category codes before and after recoding long names."""
     return profiling.distinct_category_codes(_feed(spark, feed_dir, feeds.BRAND))
 
 
 def duplicate_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Keys occurring more than once in each dimension feed, with their row counts."""
     return profiling.duplicate_keys(_dimension_feeds(spark, feed_dir))
 
 
 def duplicate_key_count(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per dimension feed, the number of repeated keys and the surplus rows."""
     return profiling.duplicate_key_count(_dimension_feeds(spark, feed_dir))
 
 
 def negative_rating_products(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Product rows whose rating count is negative."""
     return profiling.negative_rating_products(_feed(spark, feed_dir, feeds.PRODUCT))
 
 
 def customers_missing_id_or_phone(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Customer rows lacking an id, a phone or both."""
     return profiling.customers_missing_id_or_phone(_feed(spark, feed_dir, feeds.CUSTOMER))
 
 
 def preview_rows(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Ten raw order lines for a quick look."""
     return profiling.preview_rows(_feed(spark, feed_dir, feeds.ORDER_LINE))
 
 
 def parse_failure_report(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per parsed column, present values and those the cleaning rules cannot parse."""
     return profiling.parse_failure_report(_feed(spark, feed_dir, feeds.ORDER_LINE),
                                           _feed(spark, feed_dir, feeds.PRODUCT),
                                           _feed(spark, feed_dir, feeds.CALENDAR))
 
 
 def feed_schema_check(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each feed's delivered columns and types against its declared schema."""
     session.prepare(spark)
     delivered = {spec.name: feeds.read_feed_as_delivered(spark, feed_dir, spec).schema
                  for spec in feeds.ALL_FEEDS}
@@ -394,6 +426,7 @@ def feed_schema_check(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def product_dim_fanout(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Products on several product-dimension rows, with the feed rows and brand matches behind them."""
     products = dims.silver_products(_bronze(spark, feed_dir, feeds.PRODUCT))
     brands = dims.silver_brands(_bronze(spark, feed_dir, feeds.BRAND))
     categories = dims.silver_categories(_bronze(spark, feed_dir, feeds.CATEGORY))
@@ -411,17 +444,20 @@ def quarantine_bad_order_lines(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def orphan_keys_report(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Customer, product and date keys of current lines with no dimension row."""
     return quality.orphan_keys_report(_current(spark, feed_dir), _feed(spark, feed_dir, feeds.CUSTOMER),
                                       _feed(spark, feed_dir, feeds.PRODUCT), _feed(spark, feed_dir, feeds.CALENDAR))
 
 
 def late_arrival_report(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per landing day, lines landing a day or a week after their order time and the longest delay."""
     return quality.late_arrival_report(_feed(spark, feed_dir, feeds.ORDER_LINE))
 
 
 # ---------------------------------------------------------------- co-purchase graph
 
 def frequently_bought_pairs(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Product pairs bought together in at least twenty orders, with support and confidence."""
     return copurchase.frequently_bought_pairs(_current(spark, feed_dir))
 
 
@@ -432,10 +468,12 @@ def _pairs_table(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def product_bundle_components(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Bundles: products connected through frequent pairs, named by their smallest product id."""
     return copurchase.product_bundle_components(_pairs_table(spark, feed_dir))
 
 
 def product_copurchase_rank(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Weighted PageRank of products in the co-purchase graph, with ranks."""
     return copurchase.product_copurchase_rank(_pairs_table(spark, feed_dir))
 
 

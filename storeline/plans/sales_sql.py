@@ -158,7 +158,8 @@ cohorts AS (SELECT customer_id, min(month) AS cohort FROM active GROUP BY custom
 sizes AS (SELECT cohort, count(*) AS cohort_size FROM cohorts GROUP BY cohort)""")
 
 NEW_VS_RETURNING_CUSTOMERS = with_current("""
-SELECT month, count(*) FILTER (WHERE is_new) AS new_customers, count(*) FILTER (WHERE NOT is_new) AS returning_customers,
+SELECT month, count(*) FILTER (WHERE is_new) AS new_customers,
+       count(*) FILTER (WHERE NOT is_new) AS returning_customers,
        CAST(COALESCE(sum(inr) FILTER (WHERE is_new), 0) AS BIGINT) AS new_revenue_inr,
        CAST(COALESCE(sum(inr) FILTER (WHERE NOT is_new), 0) AS BIGINT) AS returning_revenue_inr
 FROM (SELECT *, month = min(month) OVER (PARTITION BY customer_id) AS is_new FROM per)
