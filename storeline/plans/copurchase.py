@@ -13,14 +13,12 @@ DEFAULT_MIN_ORDERS = 20
 def frequently_bought_pairs(current: DataFrame, min_orders: int = DEFAULT_MIN_ORDERS) -> DataFrame:
     """Product pairs on lines of at least ``min_orders`` common orders, with support
     (share of orders with any product) and confidence (share of product_a's orders)."""
-    baskets = current.select("order_id", "product_id")
-    counts = graph.co_occurrence_counts(baskets, "order_id", "product_id", min_orders)
-    total = baskets.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull()) \
-        .select(F.count_distinct("order_id")).scalar()
+    counts = graph.co_occurrence_counts(current.select("order_id", "product_id"), "order_id", "product_id",
+                                        min_orders)
     return counts.select(
         F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"),
         F.col("baskets").alias("orders"),
-        (F.col("baskets") / total).alias("support"),
+        (F.col("baskets") / F.col("total_baskets")).alias("support"),
         (F.col("baskets") / F.col("baskets_a")).alias("confidence"))
 
 

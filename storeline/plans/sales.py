@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeline.functions import dates, lookups, text
+from storeline.session import materialize
 
 SALES_WIDE_COLUMNS = ["order_id", "item_seq", "dt", "customer_id", "region", "product_id", "brand_code",
                       "category_code", "channel", "quantity", "net_amount", "net_amount_inr"]
@@ -173,10 +174,11 @@ def country_currency_mismatch(current: DataFrame, latest_customers: DataFrame) -
 def top_with_ties(totals: DataFrame, value: str, n: int) -> DataFrame:
     """Rows whose rank (1 + rows with a strictly greater ``value``) is at most ``n``.
 
-    The cut value is found with a bounded top-n (each task keeps its n best), so
-    only the qualifying rows, ties included, reach the final ranking window.
+    The totals are materialized once; the cut value is found from them with a
+    bounded top-n (each task keeps its n best), so only the qualifying rows, ties
+    included, reach the final ranking window.
     """
-    present = totals.where(F.col(value).isNotNull())
+    present = materialize(totals.where(F.col(value).isNotNull()))
     cut = present.orderBy(F.col(value).desc()).limit(n).agg(F.min(value)).scalar()
     top = present.where(F.col(value) >= cut)
     return top.withColumn("rank", F.rank().over(Window.orderBy(F.col(value).desc())).cast("int"))
@@ -213,7 +215,8 @@ def basket_size_distribution(orders_fact: DataFrame) -> DataFrame:
     sizes = orders_fact.groupBy("line_count").agg(
         F.count(F.lit(1)).alias("orders"),
         F.avg("net_amount_inr").alias("avg_order_inr"))
-    total = orders_fact.select(F.count(F.lit(1))).scalar()
+    # One row per distinct line count, so the total is taken over a tiny table.
+    total = F.sum("orders").over(Window.partitionBy())
     return sizes.select("line_count", "orders", (F.col("orders") / total).alias("share"), "avg_order_inr")
 
 

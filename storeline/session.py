@@ -8,7 +8,7 @@ only fall back to a folder under the warehouse when none is configured.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings recommended for the jobs at scale. Adaptive execution re-plans joins and
 # aggregations from runtime sizes, splits skewed join partitions and coalesces
@@ -55,3 +55,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     target = configured or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the reliable checkpoint folder and read it from there.
+
+    Used for intermediate tables that a plan reads several times (for example a
+    per-customer aggregate that also feeds a scalar, or the distinct basket
+    items of pair counting), so the order lines behind them are read and
+    deduplicated once; a lost executor re-reads the checkpoint instead of
+    recomputing the lineage.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
