@@ -38,7 +38,8 @@ def _run_time() -> datetime:
 
 def _feed(spark: SparkSession, feed_dir: str, spec: feeds.FeedSpec) -> DataFrame:
     session.prepare(spark)
-    return feeds.read_feed(spark, feed_dir, spec)
+    df = feeds.read_feed(spark, feed_dir, spec)
+    return feeds.spread_small_input(df) if spec is feeds.ORDER_LINE else df
 
 
 def _bronze(spark, feed_dir, spec, loaded_at=None) -> DataFrame:
