@@ -211,9 +211,13 @@ def _latest_customers(spark: SparkSession, feed_dir: str) -> DataFrame:
     return dims.latest_customers(_feed(spark, feed_dir, feeds.CUSTOMER))
 
 
+def _latest_products(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return dims.latest_products(_feed(spark, feed_dir, feeds.PRODUCT))
+
+
 def _sales_wide_full(spark: SparkSession, feed_dir: str) -> DataFrame:
-    products = dims.latest_products(_feed(spark, feed_dir, feeds.PRODUCT))
-    return sales.sales_wide_full(_priced_current(spark, feed_dir), _latest_customers(spark, feed_dir), products)
+    return sales.sales_wide_full(_priced_current(spark, feed_dir), _latest_customers(spark, feed_dir),
+                                 _latest_products(spark, feed_dir))
 
 
 def _orders_fact(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -258,10 +262,6 @@ def running_revenue_by_channel(spark: SparkSession, feed_dir: str) -> DataFrame:
     return sales.running_revenue_by_channel(sales.daily_sales_by_channel(_priced_current(spark, feed_dir)))
 
 
-def _latest_products(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return dims.latest_products(_feed(spark, feed_dir, feeds.PRODUCT))
-
-
 def monthly_sales_by_region(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Monthly rupee revenue, orders and buying customers per customer sales region."""
     return sales.monthly_sales_by_region(_priced_current(spark, feed_dir), _latest_customers(spark, feed_dir))
