@@ -94,7 +94,8 @@ class TableStore:
         namespace = name.split(".")[0]
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{self.path(name)}'")
+        location = self.path(name).replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
 
     def read(self, name: str) -> DataFrame:
         if not self.spark.catalog.tableExists(name):
