@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeline.llm import personal_data, secret_scan
+from storeline.llm.labelled import fold
 from storeline.llm.piece_codec import encode_documents
+from storeline.llm.quality_model import fit_quality_model, score_quality
 from storeline.llm.quality_rules import apply_quality_rules
 from storeline.llm.simhash_dedup import near_duplicates
 from storeline.llm.source_mix import mix_sources
 from storeline.llm.tables import base_spans, read_table, span_count, span_list
+from storeline.llm.toxicity import fit_toxicity_model, score_toxicity
 
 
 def _span_report(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
@@ -62,3 +65,23 @@ def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document and its group of near duplicates, named by the group's smallest id."""
     return near_duplicates(read_table(spark, folder, "documents")).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def _scored(scores: DataFrame, threshold: float) -> DataFrame:
+    """Scores with the fold they were held out in and the label they predict."""
+    return scores.select("doc_id", (fold() == 0).alias("held_out"), "score",
+                         (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document by a rule ensemble fitted on the labelled ones."""
+    docs = read_table(spark, folder, "documents")
+    model = fit_quality_model(docs, read_table(spark, folder, "labels"))
+    return _scored(score_quality(docs, model), 0.3)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document by a classifier fitted on the labelled ones."""
+    docs = read_table(spark, folder, "documents")
+    model = fit_toxicity_model(docs, read_table(spark, folder, "labels"))
+    return _scored(score_toxicity(docs, model), 0.5)
