@@ -14,7 +14,7 @@ from storeline.session import materialize
 
 def comparison_cells(rows: DataFrame, keys: Column, id_col: str, max_rows: int = 4096) -> DataFrame:
     """``rows`` copied to every cell in which they must be compared, as columns
-    ``cell`` (a hash that names the cell) and ``side``.
+    ``cell`` (a hash that names the cell), ``side`` and ``table`` (which key put them there).
 
     ``keys`` is an array of 64-bit bucket keys; two rows are to be compared if they
     share a key. Buckets of one row have no cell. A bucket of more than ``max_rows``
@@ -22,7 +22,7 @@ def comparison_cells(rows: DataFrame, keys: Column, id_col: str, max_rows: int =
     only) and for each pair of parts (sides 0 and 1), so no cell holds much more than
     twice ``max_rows`` rows and no pair is missed or compared twice in a bucket.
     """
-    keyed = rows.withColumn("_key", F.explode(keys))
+    keyed = rows.select("*", F.posexplode(keys).alias("_table", "_key"))
     parts = F.ceil(F.col("_size") / F.lit(max_rows)).cast("int")
     sizes = keyed.groupBy("_key").agg(F.count(F.lit(1)).alias("_size")).where("_size > 1") \
         .select("_key", parts.alias("_parts"))
@@ -31,7 +31,8 @@ def comparison_cells(rows: DataFrame, keys: Column, id_col: str, max_rows: int =
     other = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
     cell = F.xxhash64("_key", F.least("_part", "_other"), F.greatest("_part", "_other"))
     return placed.withColumn("_other", other).select(
-        *rows.columns, cell.alias("cell"), (F.col("_part") > F.col("_other")).cast("int").alias("side"))
+        *rows.columns, cell.alias("cell"), (F.col("_part") > F.col("_other")).cast("int").alias("side"),
+        F.col("_table").alias("table"))
 
 
 def whole_cells(batches: Iterator[pa.RecordBatch], min_rows: int = 1 << 15) -> Iterator[pa.Table]:

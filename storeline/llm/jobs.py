@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeline.llm import personal_data, secret_scan
+from storeline.llm.embedding_dedup import near_duplicate_vectors
 from storeline.llm.labelled import fold
 from storeline.llm.piece_codec import encode_documents
 from storeline.llm.quality_model import fit_quality_model, score_quality
@@ -85,3 +86,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     model = fit_toxicity_model(docs, read_table(spark, folder, "labels"))
     return _scored(score_toxicity(docs, model), 0.5)
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links of every embedding at a cosine of 0.9 or more, its group, and whether it is kept."""
+    return near_duplicate_vectors(read_table(spark, folder, "embeddings"))
