@@ -19,6 +19,7 @@ from storeline.llm.labelled import fold
 from storeline.llm.piece_codec import encode_documents
 from storeline.llm.quality_model import fit_quality_model, score_quality
 from storeline.llm.quality_rules import apply_quality_rules
+from storeline.llm.repeated_text import remove_repeated_text
 from storeline.llm.simhash_dedup import near_duplicates
 from storeline.llm.source_mix import mix_sources
 from storeline.llm.tables import base_spans, read_table, span_count, span_list
@@ -91,3 +92,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links of every embedding at a cosine of 0.9 or more, its group, and whether it is kept."""
     return near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def repeated_text_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that stand in the corpus more than once."""
+    return remove_repeated_text(read_table(spark, folder, "documents"), with_text=False)

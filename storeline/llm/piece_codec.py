@@ -247,18 +247,19 @@ def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", t
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = PieceCodec(vocab.value)
         for b in (part for batch in batches for part in slices(batch, "text")):
-            counts, ids_sha, text_sha, ids = [], [], [], []
+            counts, ids_sha, text_sha, decimals = [], [], [], []
             for n, joined, decoded in codec.digest(b.column("text")):
                 counts.append(n)
                 ids_sha.append(hashlib.sha256(joined.encode()).hexdigest())
                 text_sha.append(hashlib.sha256(decoded.encode()).hexdigest())
                 if with_ids:
-                    ids.append([int(i) for i in joined.split(" ")])
+                    decimals.append(joined)
             columns = [b.column("doc_id"), pa.array(counts, pa.int64()), pa.array(ids_sha, pa.string()),
                        pa.array(text_sha, pa.string())]
             names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
             if with_ids:
-                columns.append(pa.array(ids, pa.list_(pa.int32())))
+                ids = pc.split_pattern(pa.array(decimals, pa.string()), " ")
+                columns.append(pa.ListArray.from_arrays(ids.offsets, ids.values.cast(pa.int32())))
                 names.append("ids")
             yield pa.RecordBatch.from_arrays(columns, names)
 

@@ -67,7 +67,8 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, smooth
                 id_col: str = "doc_id", source_col: str = "source", size_col: str = "n_chars",
                 copy_col: str | None = "copy", max_broadcast_sources: int = 100_000, salts: int = 64) -> DataFrame:
     """All columns of ``docs``, each row as often as drawn, in a global random order;
-    ``copy_col`` numbers a row's copies from 0 (None leaves it out).
+    ``copy_col`` numbers a row's copies from 0 (None leaves it out)
+    and replaces a column of that name.
 
     Rows with the same id and source draw the same count. Rates are joined by
     broadcast while there are at most ``max_broadcast_sources`` sources; beyond that
@@ -75,21 +76,22 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, smooth
     empty table gives no rows.
     """
     cdf = F.udf(poisson_cdf, "array<double>", useArrow=False)
-    rates = materialize(source_rates(docs, weights, smoothing, source_col, size_col)
-                        .select(F.col("source").alias("_source"), cdf("rate").alias("_cdf")))
-    keyed = docs.withColumn("_u", uniform(seed, id_col, source_col))
-    same = F.col(source_col).eqNullSafe(F.col("_source"))
+    rates = materialize(source_rates(docs, weights, smoothing, source_col, size_col).select("source", cdf("rate").alias("cdf")))
+    # The document travels as one value, so its columns can't clash with those added here.
+    keyed = docs.select(F.struct("*").alias("doc"), F.col(source_col).alias("of"), F.col(id_col).alias("id"),
+                        uniform(seed, id_col, source_col).alias("u"))
+    same = F.col("of").eqNullSafe(F.col("source"))
     if rates.count() <= max_broadcast_sources:
         drawn = keyed.join(F.broadcast(rates), same)
     else:
-        salted = rates.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        keyed = keyed.withColumn("_row_salt", F.floor(F.col("_u") * 7919 % 1 * salts).cast("int"))
-        drawn = keyed.join(salted, same & (F.col("_row_salt") == F.col("_salt")))
+        salted = rates.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        own_salt = F.pmod(F.xxhash64(F.lit("salt"), "id"), F.lit(salts)).cast("int")
+        drawn = keyed.withColumn("own_salt", own_salt).join(salted, same & (F.col("own_salt") == F.col("salt")))
     # The count is how many values of the distribution function lie at or below u.
-    count = F.size(F.filter("_cdf", lambda p: p <= F.col("_u")))
-    copies = drawn.withColumn("_n", count).where("_n > 0") \
-        .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_n") - 1))) \
-        .withColumn("_order", F.xxhash64(F.lit(seed + 1), id_col, "_copy"))
-    shuffled = copies.repartition("_order").sortWithinPartitions("_order")
-    columns = [F.col(f"`{c}`") for c in docs.columns if c != copy_col]
-    return shuffled.select(*columns, *([F.col("_copy").alias(copy_col)] if copy_col else []))
+    count = F.size(F.filter("cdf", lambda p: p <= F.col("u")))
+    copies = drawn.withColumn("n", count).where("n > 0") \
+        .select("doc", "id", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("copy")) \
+        .select("doc", "copy", F.xxhash64(F.lit(seed + 1), "id", "copy").alias("place"))
+    shuffled = copies.repartition("place").sortWithinPartitions("place")
+    columns = [F.col("doc")[c].alias(c) for c in docs.columns if c != copy_col]
+    return shuffled.select(*columns, *([F.col("copy").alias(copy_col)] if copy_col else []))
