@@ -24,8 +24,9 @@ def comparison_cells(rows: DataFrame, keys: Column, id_col: str, max_rows: int =
     """
     keyed = rows.select("*", F.posexplode(keys).alias("_table", "_key"))
     parts = F.ceil(F.col("_size") / F.lit(max_rows)).cast("int")
-    sizes = keyed.groupBy("_key").agg(F.count(F.lit(1)).alias("_size")).where("_size > 1") \
-        .select("_key", parts.alias("_parts"))
+    # Stored first, so that the join reads two plain shuffles and Spark can split a large bucket.
+    sizes = materialize(keyed.groupBy("_key").agg(F.count(F.lit(1)).alias("_size")).where("_size > 1")
+                        .select("_key", parts.alias("_parts")))
     part = F.pmod(F.xxhash64(F.lit("part"), id_col), F.col("_parts")).cast("int")
     placed = keyed.join(sizes, "_key").withColumn("_part", part)
     other = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))

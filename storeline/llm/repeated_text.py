@@ -146,8 +146,9 @@ def repeated_intervals(texts: DataFrame, length: int, gram: int) -> DataFrame:
                      pa.array(start << 12 | n)], ["gram", "whole", "row", "place"])
 
     runs = texts.mapInArrow(find_runs, "gram long, whole long, row long, place long")
-    grams = runs.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min("whole").alias("lo"),
-                                     F.max("whole").alias("hi")).where("n > 1").select("gram", "lo", "hi")
+    # Stored first, so that the join reads two plain shuffles and Spark can split a frequent gram.
+    grams = materialize(runs.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min("whole").alias("lo"),
+                                                 F.max("whole").alias("hi")).where("n > 1").select("gram", "lo", "hi"))
     shared = materialize(runs.join(grams, "gram").select(
         "row", "place", "whole", F.when(F.col("lo") != F.col("hi"), F.col("gram")).alias("gram")))
     start, n = F.shiftright("place", 12), F.col("place").bitwiseAND(F.lit(4095))
