@@ -38,8 +38,7 @@ def _run_time() -> datetime:
 
 def _feed(spark: SparkSession, feed_dir: str, spec: feeds.FeedSpec) -> DataFrame:
     session.prepare(spark)
-    df = feeds.read_feed(spark, feed_dir, spec)
-    return feeds.spread_small_input(df) if spec is feeds.ORDER_LINE else df
+    return feeds.read_feed(spark, feed_dir, spec)
 
 
 def _bronze(spark, feed_dir, spec, loaded_at=None) -> DataFrame:
@@ -463,9 +462,8 @@ def frequently_bought_pairs(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def _pairs_table(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Frequent pairs, stored once so the iterative graph jobs read a small table."""
-    pairs = copurchase.frequently_bought_pairs(_current(spark, feed_dir))
-    return TableStore(spark).write(pairs, "gold.frequent_product_pairs")
+    """Frequent pairs, stored once per run so the iterative graph jobs read a small table."""
+    return session.materialize(copurchase.frequently_bought_pairs(_current(spark, feed_dir)))
 
 
 def product_bundle_components(spark: SparkSession, feed_dir: str) -> DataFrame:

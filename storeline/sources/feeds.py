@@ -76,17 +76,6 @@ def read_feed(spark: SparkSession, feed_dir: str, spec: FeedSpec) -> DataFrame:
     return spark.read.schema(spec.schema).parquet(feed_path(feed_dir, spec))
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer partitions than the cluster has cores (a feed
-    delivered as one large file with one row group, for example) over all cores,
-    so parsing and the map-side aggregation run in parallel. Inputs that already
-    span the cluster are returned unchanged, so large feeds pay no extra shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_feed_as_delivered(spark: SparkSession, feed_dir: str, spec: FeedSpec) -> DataFrame:
     """Read a delivered Parquet feed with whatever schema its files carry (for checks)."""
     return spark.read.parquet(feed_path(feed_dir, spec))

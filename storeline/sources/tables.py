@@ -9,18 +9,27 @@ Every layer write replaces all rows of its table. Three schema rules exist:
 
 A column whose type differs from the table's is refused under ``merge`` and
 ``strict``; a refused write raises before anything is written, so the table is
-left unchanged. Tables are external Parquet tables registered in the session
-catalog under ``<layer>.<table>``, so they survive the session that wrote them.
+left unchanged.
+
+Every write goes to a new version folder below the table's folder. The newest folder
+that Spark marked as complete is the table, so a failed write changes nothing, a
+table can be written from its own rows, and earlier results stay readable. Old
+versions are kept until the warehouse's owner removes them. The session catalog has a
+view ``<layer>.<table>`` of the newest version for SQL.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import threading
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LAYERS = ("bronze", "silver", "gold")
+_catalog_lock = threading.Lock()
 
 
 class SchemaConflict(ValueError):
@@ -67,40 +76,53 @@ class TableStore:
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {ns}")
         return [db.name for db in self.spark.catalog.listDatabases()]
 
+    def versions(self, name: str) -> list[str]:
+        """Folders of the table's complete versions, oldest first."""
+        jvm = self.spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(folder):
+            return []
+        names = sorted(s.getPath().getName() for s in fs.listStatus(folder)
+                       if s.getPath().getName().startswith("version-"))
+        return [f"{self.path(name)}/{v}" for v in names
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/{v}/_SUCCESS"))]
+
     def existing_schema(self, name: str) -> T.StructType | None:
-        try:
-            return self.spark.read.parquet(self.path(name)).schema
-        except AnalysisException:
-            return None
+        """Schema of the table's newest version; None for a table that was never written."""
+        versions = self.versions(name)
+        return self.spark.read.parquet(versions[-1]).schema if versions else None
 
     def write(self, df: DataFrame, name: str, rule: str = "merge",
               partition_by: list[str] | None = None) -> DataFrame:
-        """Replace the table's rows with ``df`` under a schema rule; returns the
-        written table projected onto ``df``'s columns."""
+        """Replace the table's rows with ``df`` under a schema rule; returns the written
+        version projected onto ``df``'s columns, which later writes leave as it is."""
         if rule not in ("merge", "strict", "replace"):
             raise ValueError(f"unknown schema rule {rule!r}")
         out = df
         existing = None if rule == "replace" else self.existing_schema(name)
         if existing is not None:
             out = align_to_table(df, existing, allow_new=(rule == "merge"))
-        writer = out.write.mode("overwrite")
+        writer = out.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        self._register(name)
-        return self.read(name).select(*df.columns)
+        version = f"{self.path(name)}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        writer.parquet(version)
+        self._register(name, version)
+        return self.spark.read.schema(out.schema).parquet(version).select(*df.columns)
 
-    def _register(self, name: str) -> None:
-        namespace = name.split(".")[0]
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        location = self.path(name).replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
+    def _register(self, name: str, version: str) -> None:
+        location = version.replace("`", "``")
+        with _catalog_lock:
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name.split('.')[0]}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{location}`")
 
     def read(self, name: str) -> DataFrame:
-        if not self.spark.catalog.tableExists(name):
-            self._register(name)
-        return self.spark.table(name)
+        """The newest complete version of the table."""
+        versions = self.versions(name)
+        if not versions:
+            raise LookupError(f"table {name} was never written")
+        return self.spark.read.parquet(versions[-1])
 
     def row_count(self, name: str) -> int:
         return self.read(name).count()

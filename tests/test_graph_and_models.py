@@ -156,7 +156,7 @@ def test_recommendations_find_held_out_complements(spark):
         rows += [(f"c{c}", f"o{c}-2", f"p{2 * k2:02d}"), (f"c{c}", f"o{c}-2", "bag")]
         held[f"c{c}"] = f"p{2 * k2 + 1:02d}"
     df = spark.createDataFrame(rows, "customer_id string, order_id string, product_id string")
-    recs = modelling.product_recommendations(df, per_customer=1, min_orders=3).collect()
+    recs = modelling.product_recommendations(df, per_customer=1).collect()
     top = {r.customer_id: r.product_id for r in recs}
     hits = sum(top.get(c) == p for c, p in held.items())
     bought = {(c, p) for c, _, p in rows}

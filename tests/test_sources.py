@@ -39,13 +39,3 @@ def test_sql_over_views(spark):
                                 "SELECT k, v, coalesce(name, 'Not Available') AS name FROM j", a=a, b=b)
     assert sorted(tuple(r) for r in out.collect()) == [("x", 1, "X"), ("y", 2, "Not Available")]
     assert out.select(F.sum("v")).first()[0] == 3
-
-
-def test_spread_small_input_only_spreads_narrow_scans(spark):
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(1000).coalesce(1)
-    spread = feeds.spread_small_input(narrow)
-    assert spread.rdd.getNumPartitions() == cores
-    assert sorted(r.id for r in spread.collect()) == list(range(1000))
-    wide = spark.range(0, 1000, 1, cores * 2)
-    assert feeds.spread_small_input(wide).rdd.getNumPartitions() == cores * 2
