@@ -135,7 +135,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, label_col: str = "tox
     marked = _term_counts(rows).where((F.col("toxic") >= min_texts) & ((odds > 1.5) | F.col("term").isin(*SWAP))) \
         .orderBy((F.col("toxic") * odds).desc(), "term").limit(max_terms)
     index = {r["term"]: i for i, r in enumerate(marked.select("term").collect())}
-    found = _features(rows, index).orderBy("own", "label").collect()
+    found = sorted(_features(rows, index).collect(), key=lambda r: (r["own"], r["label"], r["twin"] or []))
     bias, weights = fit_weights(np.array([r["label"] for r in found]), [r["own"] for r in found],
                                 [r["twin"] for r in found], len(index))
     return ToxicityModel(bias, {t: float(weights[i]) for t, i in index.items() if abs(weights[i]) > 1e-3})
