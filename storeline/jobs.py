@@ -13,6 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storeline import session
 from storeline.plans import bronze as bronze_plan
@@ -198,12 +199,14 @@ def full_refresh(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- current state
 
-def _current(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return orders.current_order_lines(_feed(spark, feed_dir, feeds.ORDER_LINE))
+def _current(spark: SparkSession, feed_dir: str, *fields: str) -> DataFrame:
+    """Current order lines with their keys and the named fields."""
+    return orders.current_order_lines(_feed(spark, feed_dir, feeds.ORDER_LINE), fields)
 
 
-def _priced_current(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return orders.priced_lines(_current(spark, feed_dir))
+def _priced_current(spark: SparkSession, feed_dir: str, *fields: str) -> DataFrame:
+    """Current order lines with their keys, the named fields and all amounts."""
+    return orders.priced_lines(_current(spark, feed_dir, *fields, *orders.PRICING_FIELDS))
 
 
 def _latest_customers(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -215,17 +218,17 @@ def _latest_products(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def _sales_wide_full(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return sales.sales_wide_full(_priced_current(spark, feed_dir), _latest_customers(spark, feed_dir),
+    return sales.sales_wide_full(_priced_current(spark, feed_dir, "dt", "customer_id", "product_id", "channel"), _latest_customers(spark, feed_dir),
                                  _latest_products(spark, feed_dir))
 
 
 def _orders_fact(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return orders.gold_fact_orders(_priced_current(spark, feed_dir))
+    return orders.gold_fact_orders(_priced_current(spark, feed_dir, "dt", "customer_id", "channel", "coupon_code"))
 
 
 def upsert_order_lines_latest(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Current state of every order line, the latest delivery winning; writes silver.order_lines_current."""
-    return TableStore(spark).write(_current(spark, feed_dir), "silver.order_lines_current")
+    return TableStore(spark).write(_current(spark, feed_dir, *orders.LINE_VALUES), "silver.order_lines_current")
 
 
 def customer_upsert_latest(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -253,33 +256,33 @@ def sales_wide(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def daily_sales_by_channel(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Daily lines, orders, units and rupee revenue per published sales channel."""
-    return sales.daily_sales_by_channel(_priced_current(spark, feed_dir))
+    return sales.daily_sales_by_channel(_priced_current(spark, feed_dir, "dt", "channel"))
 
 
 def running_revenue_by_channel(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Daily rupee revenue per channel with its running total since the channel's first day."""
-    return sales.running_revenue_by_channel(sales.daily_sales_by_channel(_priced_current(spark, feed_dir)))
+    return sales.running_revenue_by_channel(sales.daily_sales_by_channel(_priced_current(spark, feed_dir, "dt", "channel")))
 
 
 def monthly_sales_by_region(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Monthly rupee revenue, orders and buying customers per customer sales region."""
-    return sales.monthly_sales_by_region(_priced_current(spark, feed_dir), _latest_customers(spark, feed_dir))
+    return sales.monthly_sales_by_region(_priced_current(spark, feed_dir, "dt", "customer_id"), _latest_customers(spark, feed_dir))
 
 
 def sales_by_brand_category(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Lines, units and rupee revenue per current product brand and category code."""
-    return sales.sales_by_brand_category(_priced_current(spark, feed_dir), _latest_products(spark, feed_dir))
+    return sales.sales_by_brand_category(_priced_current(spark, feed_dir, "product_id"), _latest_products(spark, feed_dir))
 
 
 def sales_cube_region_channel_month(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Rupee revenue rolled up by month, region and channel with subtotals and a total."""
-    return sales.sales_cube_region_channel_month(_priced_current(spark, feed_dir),
+    return sales.sales_cube_region_channel_month(_priced_current(spark, feed_dir, "dt", "customer_id", "channel"),
                                                  _latest_customers(spark, feed_dir))
 
 
 def channel_month_pivot(spark: SparkSession, feed_dir: str) -> DataFrame:
     """One row per month with rupee revenue in website, mobile, store and other columns."""
-    return sales.channel_month_pivot(_priced_current(spark, feed_dir))
+    return sales.channel_month_pivot(_priced_current(spark, feed_dir, "dt", "channel"))
 
 
 def currency_exposure(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -289,37 +292,37 @@ def currency_exposure(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def weekend_vs_weekday_sales(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Orders, rupee revenue and selling days per month, weekend against weekday."""
-    return sales.weekend_vs_weekday_sales(_priced_current(spark, feed_dir))
+    return sales.weekend_vs_weekday_sales(_priced_current(spark, feed_dir, "dt"))
 
 
 def quarterly_growth(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Rupee revenue per calendar quarter with growth over the preceding quarter."""
-    return sales.quarterly_growth(_priced_current(spark, feed_dir))
+    return sales.quarterly_growth(_priced_current(spark, feed_dir, "dt"))
 
 
 def discount_depth_by_brand(spark: SparkSession, feed_dir: str) -> DataFrame:
     """How often and how deeply each brand is discounted, with the discount in rupees."""
-    return sales.discount_depth_by_brand(_priced_current(spark, feed_dir), _latest_products(spark, feed_dir))
+    return sales.discount_depth_by_brand(_priced_current(spark, feed_dir, "product_id"), _latest_products(spark, feed_dir))
 
 
 def country_currency_mismatch(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Lines billed in a currency other than the home currency of the customer's country."""
-    return sales.country_currency_mismatch(_current(spark, feed_dir), _latest_customers(spark, feed_dir))
+    return sales.country_currency_mismatch(_current(spark, feed_dir, "customer_id", "unit_price_currency"), _latest_customers(spark, feed_dir))
 
 
 def top_products_by_revenue(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The twenty products earning the most rupees, ties at the cut kept."""
-    return sales.top_products_by_revenue(_priced_current(spark, feed_dir))
+    return sales.top_products_by_revenue(_priced_current(spark, feed_dir, "product_id"))
 
 
 def top_customers_by_revenue(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The twenty customers spending the most rupees with their orders, ties kept."""
-    return sales.top_customers_by_revenue(_priced_current(spark, feed_dir))
+    return sales.top_customers_by_revenue(_priced_current(spark, feed_dir, "customer_id"))
 
 
 def coupon_codes_used(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Coupon codes in use (trimmed, lower-cased) with the lines and orders carrying them."""
-    return sales.coupon_codes_used(_current(spark, feed_dir))
+    return sales.coupon_codes_used(_current(spark, feed_dir, "coupon_code"))
 
 
 def coupon_effectiveness(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -334,32 +337,32 @@ def basket_size_distribution(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def approx_daily_active_customers(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Distinct buying customers per day from a HyperLogLog++ sketch, with exact line counts."""
-    return sales.approx_daily_active_customers(_current(spark, feed_dir))
+    return sales.approx_daily_active_customers(_current(spark, feed_dir, "dt", "customer_id"))
 
 
 def approx_net_amount_quantiles(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile of rupee line value per channel from a quantile sketch."""
-    return sales.approx_net_amount_quantiles(_priced_current(spark, feed_dir))
+    return sales.approx_net_amount_quantiles(_priced_current(spark, feed_dir, "channel"))
 
 
 def price_change_events(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Days on which a product's lowest selling price in a currency changed from its previous selling day."""
-    return sales.price_change_events(_current(spark, feed_dir))
+    return sales.price_change_events(_current(spark, feed_dir, "dt", "product_id", "unit_price_currency", "unit_price"))
 
 
 def customer_rfm(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Recency, frequency and monetary value per customer, with first and last order days."""
-    return customers.customer_rfm(_priced_current(spark, feed_dir))
+    return customers.customer_rfm(_priced_current(spark, feed_dir, "dt", "customer_id"))
 
 
 def customer_cohort_retention(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Monthly retention of customers grouped by the month of their first order."""
-    return customers.customer_cohort_retention(_current(spark, feed_dir))
+    return customers.customer_cohort_retention(_current(spark, feed_dir, "dt", "customer_id"))
 
 
 def new_vs_returning_customers(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Per month, new and returning buying customers with their rupee revenue."""
-    return customers.new_vs_returning_customers(_priced_current(spark, feed_dir))
+    return customers.new_vs_returning_customers(_priced_current(spark, feed_dir, "dt", "customer_id"))
 
 
 # ---------------------------------------------------------------- profiling and quality
@@ -420,8 +423,7 @@ def parse_failure_report(spark: SparkSession, feed_dir: str) -> DataFrame:
 def feed_schema_check(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Each feed's delivered columns and types against its declared schema."""
     session.prepare(spark)
-    delivered = {spec.name: feeds.read_feed_as_delivered(spark, feed_dir, spec).schema
-                 for spec in feeds.ALL_FEEDS}
+    delivered = {spec.name: feeds.delivered_schemas(spark, feed_dir, spec) for spec in feeds.ALL_FEEDS}
     return profiling.feed_schema_check(spark, delivered)
 
 
@@ -434,18 +436,21 @@ def product_dim_fanout(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def quarantine_bad_order_lines(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Split delivered order lines: lines with fields that fail to parse go to
-    quality.order_line_quarantine (returned), the others to quality.order_lines_passed
-    in the bronze layout, ready for the silver build."""
+    """Check every delivered order line once and split the result: lines with fields that
+    fail to parse go to quality.order_line_quarantine (returned), and the silver build
+    of the others to silver.order_items_checked."""
     store = TableStore(spark)
-    passed, bad = orders.split_parse_failures(_feed(spark, feed_dir, feeds.ORDER_LINE))
-    store.write(bronze_plan.bronze_table(passed, feeds.ORDER_LINE), "quality.order_lines_passed")
-    return store.write(bad, "quality.order_line_quarantine")
+    flagged = orders.quarantine_flags(_feed(spark, feed_dir, feeds.ORDER_LINE)) \
+        .withColumn("passed", F.size("failed_fields") == 0)
+    checked = store.write(flagged, "quality.order_lines_checked", partition_by=["passed"])
+    passed = bronze_plan.bronze_table(checked.where("passed"), feeds.ORDER_LINE)
+    store.write(orders.silver_order_items(passed), "silver.order_items_checked")
+    return store.write(orders.quarantined_lines(checked.where("NOT passed")), "quality.order_line_quarantine")
 
 
 def orphan_keys_report(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Customer, product and date keys of current lines with no dimension row."""
-    return quality.orphan_keys_report(_current(spark, feed_dir), _feed(spark, feed_dir, feeds.CUSTOMER),
+    return quality.orphan_keys_report(_current(spark, feed_dir, "dt", "customer_id", "product_id"), _feed(spark, feed_dir, feeds.CUSTOMER),
                                       _feed(spark, feed_dir, feeds.PRODUCT), _feed(spark, feed_dir, feeds.CALENDAR))
 
 
@@ -458,12 +463,12 @@ def late_arrival_report(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def frequently_bought_pairs(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Product pairs bought together in at least twenty orders, with support and confidence."""
-    return copurchase.frequently_bought_pairs(_current(spark, feed_dir))
+    return copurchase.frequently_bought_pairs(_current(spark, feed_dir, "product_id"))
 
 
 def _pairs_table(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Frequent pairs, stored once per run so the iterative graph jobs read a small table."""
-    return session.materialize(copurchase.frequently_bought_pairs(_current(spark, feed_dir)))
+    return session.materialize(copurchase.frequently_bought_pairs(_current(spark, feed_dir, "product_id")))
 
 
 def product_bundle_components(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -480,17 +485,17 @@ def product_copurchase_rank(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def customer_segments_kmeans(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Customers clustered into value segments by recency, frequency and monetary value."""
-    return modelling.customer_segments(_priced_current(spark, feed_dir))
+    return modelling.customer_segments(_priced_current(spark, feed_dir, "dt", "customer_id"))
 
 
 def product_recommendations(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Ten unbought products per customer, by co-purchase similarity to what they bought."""
-    return modelling.product_recommendations(_current(spark, feed_dir))
+    return modelling.product_recommendations(_current(spark, feed_dir, "customer_id", "product_id"))
 
 
 def demand_forecast(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Daily units per product for the four weeks after the last order day."""
-    return modelling.demand_forecast(_current(spark, feed_dir))
+    return modelling.demand_forecast(_current(spark, feed_dir, "dt", "product_id", "quantity"))
 
 
 def order_line_corrections(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -124,21 +124,23 @@ CURRENT_LINE_COLUMNS = ["order_id", "item_seq", "dt", "order_ts", "customer_id",
                         "unit_price_currency", "unit_price", "discount_pct", "tax_amount", "channel",
                         "coupon_code", "source_file", "landed_at"]
 
-_CURRENT_TIES = ["dt", "order_ts", "customer_id", "product_id", "quantity", "unit_price_currency", "unit_price",
-                 "discount_pct", "tax_amount", "channel", "coupon_code"]
+# Digest of a raw order line, which settles exact ties between deliveries.
+_ROW_DIGEST = "md5(concat_ws(chr(31), " + ", ".join(
+    f"COALESCE(order_line_feed.{c}, chr(30))" for c in [
+        "dt", "order_ts", "customer_id", "order_id", "item_seq", "product_id", "quantity", "unit_price_currency",
+        "unit_price", "discount_pct", "tax_amount", "channel", "coupon_code"]) + "))"
 
 # Current order lines: latest delivery per (order_id, parsed item_seq).
 CURRENT_LINES_CTE = f"""
 cleaned_lines AS (
-    {select_fields({**ORDER_FIELDS, 'source_file': 'landing_file'},
-                   'order_line_feed', CURRENT_LINE_COLUMNS)}
+    {select_fields({**ORDER_FIELDS, 'source_file': 'landing_file', 'row_digest': _ROW_DIGEST},
+                   'order_line_feed', [*CURRENT_LINE_COLUMNS, 'row_digest'])}
 ),
 current_lines AS (
-    SELECT * EXCLUDE (_rn) FROM (
+    SELECT * EXCLUDE (_rn, row_digest) FROM (
         SELECT *, row_number() OVER (
             PARTITION BY order_id, item_seq
-            ORDER BY landed_at DESC, source_file DESC,
-                     {', '.join(c + ' DESC NULLS LAST' for c in _CURRENT_TIES)}) AS _rn
+            ORDER BY landed_at DESC, source_file DESC, row_digest DESC) AS _rn
         FROM cleaned_lines)
     WHERE _rn = 1
 ),

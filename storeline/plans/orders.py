@@ -6,8 +6,9 @@ Two views of the order lines exist:
   as the layered refresh publishes it;
 * the **current lines** keep, per ``order_id`` and parsed line number, the
   latest delivery (latest ``landed_at``, then greatest landing file). Corrected
-  and re-sent lines therefore replace earlier versions, and merging batches in
-  any split gives the same table. Sales reporting builds on current lines.
+  and re-sent lines therefore replace earlier versions, and merging landing files
+  in any split gives the same table. Sales reporting builds on current lines and
+  names the fields it needs; only these are shuffled.
 
 Everything here is built from native expressions; the only shuffles are the
 one-row-per-key aggregations and the per-order aggregation.
@@ -15,6 +16,7 @@ one-row-per-key aggregations and the per-order aggregation.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -39,6 +41,10 @@ CURRENT_LINE_COLUMNS = ["order_id", "item_seq", "dt", "order_ts", "customer_id",
 
 LINE_KEY = ["order_id", "item_seq"]
 
+# What a delivery says about a line, and the part of it that pricing needs.
+LINE_VALUES = CURRENT_LINE_COLUMNS[2:-2]
+PRICING_FIELDS = ("quantity", "unit_price_currency", "unit_price", "discount_pct", "tax_amount")
+
 # Fields whose text is parsed, in the order a quarantine report lists them.
 PARSED_FIELDS = ("dt", "order_ts", "item_seq", "quantity", "unit_price", "discount_pct", "tax_amount")
 
@@ -109,22 +115,12 @@ def quarantine_flags(feed: DataFrame) -> DataFrame:
     return feed.withColumn("failed_fields", F.filter(F.array(*flags), lambda x: x.isNotNull()))
 
 
-def quarantine_order_lines(feed: DataFrame) -> DataFrame:
-    """Delivered lines with at least one field that fails to parse, raw, with the failing fields."""
-    flagged = quarantine_flags(feed)
+def quarantined_lines(flagged: DataFrame) -> DataFrame:
+    """The flagged lines with a field that fails to parse, raw, with the failing fields."""
     return flagged.where(F.size("failed_fields") > 0).select(
         *RAW_ORDER_COLUMNS, F.col("landing_file").alias("source_file"), "failed_fields")
 
 
-def split_parse_failures(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(lines that parse cleanly, quarantined lines); both come from one flagged scan."""
-    flagged = quarantine_flags(feed)
-    ok = flagged.where(F.size("failed_fields") == 0).drop("failed_fields")
-    bad = flagged.where(F.size("failed_fields") > 0).select(
-        *RAW_ORDER_COLUMNS, F.col("landing_file").alias("source_file"), "failed_fields")
-    return ok, bad
-
-
 def clean_order_lines(feed: DataFrame) -> DataFrame:
     """Every delivered line parsed and normalised, with its landing file and time."""
     return (feed.withColumns(parsed_order_fields())
@@ -138,16 +134,35 @@ def latest_lines(cleaned: DataFrame) -> DataFrame:
     return latest_by_key(cleaned, LINE_KEY, order=["landed_at", "source_file"])
 
 
-def current_order_lines(feed: DataFrame) -> DataFrame:
-    """Current state of every order line, built from the whole feed in one batch."""
-    return latest_lines(clean_order_lines(feed))
+def keyed_lines(feed: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Delivered lines by key and arrival with some raw ``fields``, and a digest of the
+    whole raw row that settles exact ties alike whichever fields are asked for."""
+    row = F.concat_ws("\x1f", *[F.coalesce(F.col(c), F.lit("\x1e")) for c in RAW_ORDER_COLUMNS])
+    return feed.select("order_id", numbers.parse_int("item_seq").alias("item_seq"), "landed_at", "landing_file",
+                       F.unhex(F.md5(row)).alias("row_digest"), *fields)
+
+
+def cleaned_fields(fields: Sequence[str]) -> list[Column]:
+    """The cleaned values of raw ``fields`` under the same names."""
+    parsed = parsed_order_fields()
+    return [parsed.get(f, F.col(f)).alias(f) for f in fields]
+
+
+def current_order_lines(feed: DataFrame, fields: Sequence[str] = LINE_VALUES) -> DataFrame:
+    """Current state of every order line: its key, the chosen ``fields``, and the file
+    and time it arrived in. Fields are parsed after the latest delivery is found."""
+    fields = [f for f in LINE_VALUES if f in fields]
+    latest = keyed_lines(feed, fields).groupBy(*LINE_KEY).agg(
+        F.max(F.struct("landed_at", "landing_file", "row_digest", *fields)).alias("latest"))
+    return latest.select(*LINE_KEY, "latest.*").select(
+        *LINE_KEY, *cleaned_fields(fields), F.col("landing_file").alias("source_file"), "landed_at")
 
 
 def merge_order_lines(current: DataFrame, batch_feed: DataFrame) -> DataFrame:
-    """Merge a batch of delivered lines into a current-lines table. The result does
-    not depend on how the feed is split into batches, and re-applying a batch
+    """Merge a batch of whole landing files into a current-lines table. The result does
+    not depend on how the files are split into batches, and re-applying a batch
     changes nothing."""
-    return latest_lines(current.select(*CURRENT_LINE_COLUMNS).unionByName(clean_order_lines(batch_feed)))
+    return latest_lines(current.select(*CURRENT_LINE_COLUMNS).unionByName(current_order_lines(batch_feed)))
 
 
 def priced_lines(lines: DataFrame) -> DataFrame:

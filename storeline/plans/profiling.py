@@ -130,16 +130,20 @@ def parse_failure_report(order_lines: DataFrame, products: DataFrame, calendar:
     return out.withColumn("failure_rate", F.try_divide(F.col("failures").cast("double"), F.col("non_null_inputs")))
 
 
-def feed_schema_check(spark: SparkSession, delivered: dict[str, T.StructType]) -> DataFrame:
-    """Declared against delivered columns of each feed (names match exactly).
-    Only schemas are compared; no rows are read."""
+def feed_schema_check(spark: SparkSession, delivered: dict[str, list[T.StructType]]) -> DataFrame:
+    """Declared against delivered columns of each feed (names match exactly), given the
+    schemas of its files. Where files differ, a type other than the declared one is
+    reported, NULL for a file without the column. No rows are read."""
     rows = []
-    for name, actual in delivered.items():
+    for name, schemas in delivered.items():
         expected = {f.name: f.dataType.simpleString() for f in FEEDS[name].schema.fields}
-        found = {f.name: f.dataType.simpleString() for f in actual.fields}
-        for col in list(expected) + [c for c in found if c not in expected]:
-            e, a = expected.get(col), found.get(col)
-            rows.append((name, col, e, a, e is not None and a is not None and e == a))
+        found = [{f.name: f.dataType.simpleString() for f in s.fields} for s in schemas]
+        for col in dict.fromkeys([*expected, *[c for types in found for c in types]]):
+            declared = expected.get(col)
+            types = [t.get(col) for t in found]
+            other = [t for t in types if t != declared]
+            actual = other[0] if other else declared
+            rows.append((name, col, declared, actual, declared is not None and not other))
     return spark.createDataFrame(
         rows, "feed string, column_name string, expected_type string, actual_type string, ok boolean")
 

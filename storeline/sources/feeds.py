@@ -9,7 +9,9 @@ which case lineage comes from the file name Spark reports for each row.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +63,9 @@ ORDER_LINE = FeedSpec("order_line_feed", _schema(
     ("tax_amount", S), ("channel", S), ("coupon_code", S)),
     lineage=("landing_file", "landed_at"), lineage_types=(S, TS), key=("order_id", "item_seq"))
 
+# Later customer files; they aren't part of a refresh.
+CUSTOMER_UPDATE = FeedSpec("customer_update_feed", CUSTOMER.data, key=CUSTOMER.key)
+
 DIMENSION_FEEDS = (CATEGORY, BRAND, CALENDAR, CUSTOMER, PRODUCT)
 ALL_FEEDS = DIMENSION_FEEDS + (ORDER_LINE,)
 FEEDS = {spec.name: spec for spec in ALL_FEEDS}
@@ -81,6 +86,14 @@ def read_feed_as_delivered(spark: SparkSession, feed_dir: str, spec: FeedSpec) -
     return spark.read.parquet(feed_path(feed_dir, spec))
 
 
+def delivered_schemas(spark: SparkSession, feed_dir: str, spec: FeedSpec) -> list[T.StructType]:
+    """The different schemas among a delivered feed's Parquet files; only footers are read."""
+    files = [unquote(f) for f in read_feed_as_delivered(spark, feed_dir, spec).inputFiles()]
+    with ThreadPoolExecutor(16) as pool:
+        schemas = pool.map(lambda f: spark.read.parquet(f).schema, files)
+        return list({s.json(): s for s in schemas}.values())
+
+
 def read_csv_feed(spark: SparkSession, glob: str, spec: FeedSpec, lineage_path: bool = False) -> DataFrame:
     """Read a folder of CSV files with a header and the feed's declared data schema.
 

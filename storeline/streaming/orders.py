@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from storeline.functions.pricing import price_columns
 from storeline.operators.dedup import first_by_key, latest_by_key
-from storeline.plans.orders import LINE_KEY, RAW_ORDER_COLUMNS, clean_order_lines, latest_lines, parsed_order_fields
+from storeline.plans.orders import LINE_KEY, RAW_ORDER_COLUMNS, current_order_lines, latest_lines, parsed_order_fields
 from storeline.sources.feeds import ORDER_LINE
 
 DEDUP_COLUMNS = RAW_ORDER_COLUMNS + ["source_file", "landed_at"]
@@ -116,7 +116,7 @@ def latest_from_changelog(spark: SparkSession, table_dir: str, keys: list[str])
 def write_line_changes(lines: DataFrame, table_dir: str, checkpoint: str) -> None:
     """Append each micro-batch's cleaned lines to ``table_dir/batch_id=<n>``."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        clean_order_lines(batch).write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+        current_order_lines(batch).write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
 
     _run(lines.writeStream.foreachBatch(sink), checkpoint)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from storeline import jobs
 from storeline.operators.dedup import first_by_key, latest_by_key
 from storeline.plans import dimensions as dims
-from storeline.plans import orders
+from storeline.plans import orders, profiling
 from storeline.sources import feeds
 from storeline.sources.tables import SchemaConflict, TableStore
 from tests.conftest import data_dir
@@ -142,11 +142,24 @@ def test_merging_batches_in_any_split_gives_the_same_lines(spark):
     assert again.exceptAll(merged).count() == 0 and merged.count() == again.count()
 
 
-def test_quarantine_and_split(spark):
-    feed = feeds.read_feed(spark, data_dir("odd"), feeds.ORDER_LINE)
-    ok, bad = orders.split_parse_failures(feed)
-    assert ok.count() + bad.count() == feed.count()
-    assert bad.where(F.size("failed_fields") == 0).count() == 0
+def test_bad_lines_are_quarantined_and_absent_from_silver(spark, tmp_path):
+    values = {c: None for c in orders.RAW_ORDER_COLUMNS}
+    rows = [tuple({**values, "order_id": o, "item_seq": "1", "quantity": q}.values()) + ("f.csv", RUN)
+            for o, q in (("OD1", "Two"), ("OD2", "many"))]
+    spark.createDataFrame(rows, feeds.ORDER_LINE.schema).write.parquet(str(tmp_path / "order_line_feed.parquet"))
+    bad = jobs.quarantine_bad_order_lines(spark, str(tmp_path)).collect()
+    assert [(r.order_id, r.failed_fields) for r in bad] == [("OD2", ["quantity"])]
+    silver = TableStore(spark).read("silver.order_items_checked").collect()
+    assert [(r.order_id, r.quantity) for r in silver] == [("OD1", 2)]
+
+
+def test_schema_check_reads_every_file(spark):
+    good = feeds.BRAND.schema
+    drifted = spark.createDataFrame([], "brand_code int, brand_name string, source_file string, extra string").schema
+    got = {r.column_name: (r.actual_type, r.ok)
+           for r in profiling.feed_schema_check(spark, {"brand_feed": [good, drifted]}).collect()}
+    assert got == {"brand_code": ("int", False), "brand_name": ("string", True), "category_code": (None, False),
+                   "source_file": ("string", True), "extra": ("string", False)}
 
 
 def test_preview_and_schema_check(spark):

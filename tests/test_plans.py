@@ -43,6 +43,15 @@ def test_reports_have_no_python_and_prune_columns(spark):
         assert not any(node in plan(df) for node in PYTHON_NODES)
 
 
+def test_reports_shuffle_only_the_fields_they_use(spark):
+    text = plan(jobs.channel_month_pivot(spark, data_dir("sf0.01")))
+    latest = re.search(r"Exchange\nInput \[\d+\]: \[order_id.*", text)[0]
+    assert "coupon" not in latest
+    aggregate = re.search(r"partial_max\(struct\(.*", text)[0]
+    assert "channel" in aggregate
+    assert not any(c in aggregate for c in ("customer_id", "product_id", "order_ts", "coupon_code"))
+
+
 def test_filters_reach_the_scan(spark):
     products = feeds.read_feed(spark, data_dir("sf0.01"), feeds.PRODUCT)
     text = plan(profiling.negative_rating_products(products))
