@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from storeline import session
 from storeline.plans import bronze as bronze_plan
-from storeline.plans import copurchase, customers, modelling, orders, profiling, quality, sales
+from storeline.plans import changes, copurchase, customers, modelling, orders, profiling, quality, sales
 from storeline.plans import dimensions as dims
 from storeline.sources import feeds
 from storeline.sources.tables import TableStore
@@ -501,3 +501,79 @@ def demand_forecast(spark: SparkSession, feed_dir: str) -> DataFrame:
 def order_line_corrections(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Order lines re-delivered with different values, with the fields that changed."""
     return quality.order_line_corrections(orders.clean_order_lines(_feed(spark, feed_dir, feeds.ORDER_LINE)))
+
+
+# ---------------------------------------------------------------- changes over time
+
+def order_line_change_feed(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every insert and update of the current order lines; writes silver.order_line_changes."""
+    return TableStore(spark).write(changes.order_line_changes(_feed(spark, feed_dir, feeds.ORDER_LINE)),
+                                   "silver.order_line_changes")
+
+
+def late_line_revenue_impact(spark: SparkSession, feed_dir: str, close_hours: int = 24) -> DataFrame:
+    """Revenue per order day as first reported and as it is now, with what arrived late."""
+    return changes.late_line_revenue_impact(_feed(spark, feed_dir, feeds.ORDER_LINE), close_hours)
+
+
+def return_attribution(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Returned order lines, each with the purchase it most likely undoes."""
+    return changes.return_attribution(_priced_current(spark, feed_dir, "dt", "customer_id", "product_id"))
+
+
+def _all_customer_files(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return _feed(spark, feed_dir, feeds.CUSTOMER).unionByName(_feed(spark, feed_dir, feeds.CUSTOMER_UPDATE))
+
+
+def customer_region_changes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Customers who moved to another sales region, with the file that says so."""
+    return changes.customer_region_changes(_all_customer_files(spark, feed_dir))
+
+
+def region_sales_at_order_time(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Monthly revenue by the customers' region when they ordered, beside their region now."""
+    return changes.region_sales_at_order_time(_priced_current(spark, feed_dir, "dt", "customer_id"),
+                                              _all_customer_files(spark, feed_dir))
+
+
+# ---------------------------------------------------------------- publishing
+
+def build_table_from_sql(spark: SparkSession, feed_dir: str, table: str = "gold.brand_catalogue",
+                         query: str = dims.BRAND_CATALOGUE) -> DataFrame:
+    """Replace a stored table, schema included, with the result of a SQL text over the
+    silver tables (silver_brands and so on). Their names exist only in a session of
+    their own; a failing text leaves the table as it was."""
+    own = session.prepare(spark.newSession())
+    silver = {
+        "silver_brands": (dims.silver_brands, feeds.BRAND), "silver_categories": (dims.silver_categories, feeds.CATEGORY),
+        "silver_products": (dims.silver_products, feeds.PRODUCT), "silver_customers": (dims.silver_customers, feeds.CUSTOMER),
+        "silver_calendar": (dims.silver_calendar, feeds.CALENDAR),
+        "silver_order_items": (orders.silver_order_items, feeds.ORDER_LINE),
+    }
+    for name, (build, spec) in silver.items():
+        build(_bronze(own, feed_dir, spec)).createOrReplaceTempView(name)
+    TableStore(own).write(own.sql(query), table, rule="replace")
+    return TableStore(spark).read(table)
+
+
+def publish_quality_gate(spark: SparkSession, feed_dir: str, max_rate: float = 0.1) -> DataFrame:
+    """Check the priced current lines against five rules and replace gold.order_lines_published
+    with them only if each rule fails for at most ``max_rate`` of the lines."""
+    lines = session.materialize(_priced_current(spark, feed_dir, *orders.LINE_VALUES))
+    results = quality.gate_results(lines, _feed(spark, feed_dir, feeds.CUSTOMER), _feed(spark, feed_dir, feeds.PRODUCT),
+                                   _feed(spark, feed_dir, feeds.CALENDAR), max_rate).collect()
+    if all(r["passed"] for r in results):
+        TableStore(spark).write(lines, "gold.order_lines_published", rule="replace")
+    return spark.createDataFrame(results, "rule string, checked bigint, failures bigint, failure_rate double, "
+                                          "passed boolean")
+
+
+def csv_feed_load(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Load a delivery of CSV files, one folder per feed, into the bronze tables and
+    report rows, NULLs and totals per column to compare with the sender's."""
+    run_ts, store = _run_time(), TableStore(spark)
+    session.prepare(spark)
+    loaded = {spec: store.write(bronze_plan.bronze_table(
+        feeds.read_csv_feed(spark, f"{csv_dir}/{spec.name}", spec), spec, run_ts), table)
+        for table, spec in BRONZE_TABLES.values()}
+    return profiling.control_totals(loaded)

@@ -164,3 +164,15 @@ def customer_history(feed: DataFrame) -> DataFrame:
     return versions \
         .select("customer_id", "version", *CUSTOMER_ATTRIBUTES, "valid_from_file", "valid_to_file",
                 "is_current")
+
+
+# One row per brand code: its smallest name, listings, categories and products.
+BRAND_CATALOGUE = """
+WITH listed AS (
+    SELECT brand_code, min(brand_name) AS brand_name, count(*) AS listings, count(DISTINCT category_code) AS categories
+    FROM silver_brands GROUP BY brand_code
+), made AS (
+    SELECT brand_code, count(DISTINCT product_id) AS products FROM silver_products GROUP BY brand_code
+)
+SELECT listed.*, coalesce(products, 0) AS products
+FROM listed LEFT JOIN made ON listed.brand_code = made.brand_code"""

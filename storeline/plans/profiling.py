@@ -158,3 +158,16 @@ def product_dim_fanout(gold_products: DataFrame, silver_products: DataFrame) ->
         .select(dim["product_id"], "dim_rows", F.coalesce("feed_rows", F.lit(0)).alias("feed_rows"))
     return joined.withColumn("brand_matches", F.when(F.col("feed_rows") > 0,
                                                      F.col("dim_rows") / F.col("feed_rows")))
+
+
+def control_totals(loaded: dict[FeedSpec, DataFrame]) -> DataFrame:
+    """Per feed and data column: rows, NULLs, and the sum of the numbers or of the
+    text lengths in code points."""
+    frames = []
+    for spec, df in loaded.items():
+        totals = [F.struct(F.lit(f.name).alias("column_name"), F.count(F.lit(1)).alias("row_count"),
+                           F.count_if(F.col(f.name).isNull()).alias("null_count"),
+                           F.sum(F.length(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name))
+                           .cast("double").alias("total")) for f in spec.data.fields]
+        frames.append(df.agg(F.array(*totals).alias("t")).select(F.lit(spec.name).alias("feed"), F.inline("t")))
+    return _union(frames)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,3 +77,25 @@ def order_line_corrections(cleaned: DataFrame) -> DataFrame:
     return per_key.where(F.col("versions") > 1).select(
         "order_id", "item_seq", "versions", "deliveries", "first_file", "last_file",
         changed.alias("changed_fields"))
+
+
+def gate_results(lines: DataFrame, customers: DataFrame, products: DataFrame, calendar: DataFrame,
+                 max_rate: float) -> DataFrame:
+    """One row per publishing rule: lines checked, lines failing it, and whether their
+    share is at most ``max_rate``. Keys are counted before they meet the dimensions."""
+    def unknown(rule: str, key: str, known: DataFrame) -> DataFrame:
+        counts = lines.groupBy(F.col(key).alias("key")).agg(F.count(F.lit(1)).alias("n"))
+        return counts.join(known.toDF("key"), "key", "left_anti").agg(
+            F.lit(rule).alias("rule"), F.coalesce(F.sum("n"), F.lit(0)).alias("failures"))
+
+    def missing(rule: str, field: str) -> DataFrame:
+        return lines.agg(F.lit(rule).alias("rule"), F.count_if(F.col(field).isNull()).alias("failures"))
+
+    rules = [unknown("known_customer", "customer_id", customers.select("customer_id")),
+             unknown("known_product", "product_id", products.select("product_id")),
+             unknown("known_day", "dt", calendar.select(dates.parse_date("date", dates.CALENDAR_DATE_FORMAT))),
+             missing("order_time", "order_ts"), missing("priced", "net_amount_inr")]
+    rate = F.try_divide(F.col("failures").cast("double"), F.col("checked"))
+    return reduce(DataFrame.unionByName, rules).withColumn("checked", F.lit(lines.count()).cast("long")) \
+        .select("rule", "checked", "failures", rate.alias("failure_rate"),
+                F.coalesce(rate <= max_rate, F.lit(True)).alias("passed"))

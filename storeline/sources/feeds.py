@@ -24,7 +24,7 @@ def _schema(*fields) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class FeedSpec:
     """A raw feed: its table name, data columns and lineage columns."""
 
@@ -77,10 +77,20 @@ def feed_path(feed_dir: str, spec: FeedSpec) -> str:
 
 
 def read_feed(spark: SparkSession, feed_dir: str, spec: FeedSpec) -> DataFrame:
-    """Read a delivered Parquet feed with its declared schema."""
+    """Read a delivered feed with its declared schema: its Parquet table, or the CSV files
+    of the folder named like the feed if only that exists."""
+    csv = f"{feed_dir.rstrip('/')}/{spec.name}"
+    if not path_exists(spark, feed_path(feed_dir, spec)) and path_exists(spark, csv):
+        return read_csv_feed(spark, csv, spec)
     return spark.read.schema(spec.schema).parquet(feed_path(feed_dir, spec))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether Spark's file systems have the path."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def read_feed_as_delivered(spark: SparkSession, feed_dir: str, spec: FeedSpec) -> DataFrame:
     """Read a delivered Parquet feed with whatever schema its files carry (for checks)."""
     return spark.read.parquet(feed_path(feed_dir, spec))
@@ -97,12 +107,14 @@ def delivered_schemas(spark: SparkSession, feed_dir: str, spec: FeedSpec) -> lis
 def read_csv_feed(spark: SparkSession, glob: str, spec: FeedSpec, lineage_path: bool = False) -> DataFrame:
     """Read a folder of CSV files with a header and the feed's declared data schema.
 
-    Columns bind by position; malformed fields become NULL (permissive mode).
+    Columns bind by position; malformed fields become NULL (permissive mode). An empty
+    field is NULL and a quoted empty field is empty text; quotes inside a value are
+    doubled, and values may hold line breaks.
     The lineage column is the base name of each row's file (its full path with
     ``lineage_path``) and, for order lines, ``landed_at`` is the file's
     modification time.
     """
-    df = spark.read.csv(glob, schema=spec.data, header=True, mode="PERMISSIVE",
+    df = spark.read.csv(glob, schema=spec.data, header=True, mode="PERMISSIVE", escape='"', multiLine=True,
                         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     source = "_metadata.file_path" if lineage_path else "_metadata.file_name"
     lineage = {spec.lineage[0]: F.col(source)}

@@ -124,5 +124,12 @@ class TableStore:
             raise LookupError(f"table {name} was never written")
         return self.spark.read.parquet(versions[-1])
 
+    def restore(self, name: str) -> DataFrame:
+        """Undo the last write: the version before it is copied to the top, schema included."""
+        versions = self.versions(name)
+        if len(versions) < 2:
+            raise LookupError(f"table {name} has no earlier version")
+        return self.write(self.spark.read.parquet(versions[-2]), name, rule="replace")
+
     def row_count(self, name: str) -> int:
         return self.read(name).count()

@@ -15,7 +15,7 @@ from storeline.sources import feeds
 from storeline.streaming import orders as stream
 from tests.conftest import data_dir
 
-CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def write_csv(df, path):
