@@ -55,3 +55,12 @@ def test_overlapping_jobs_both_finish(spark):
         results = [r.result() for r in runs]
     assert results[0].count() == results[1].count() > 0
     results[2].collect()
+
+
+def test_restore_undoes_the_last_write(spark, store):
+    store.write(spark.range(3), "silver.t")
+    with pytest.raises(LookupError):
+        store.restore("silver.t")
+    store.write(spark.range(9).selectExpr("CAST(id AS string) AS other"), "silver.t", rule="replace")
+    assert values(store.restore("silver.t")) == [0, 1, 2]
+    assert store.read("silver.t").columns == ["id"]
