@@ -10,9 +10,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+import numpy as np
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,25 +82,47 @@ class RuleModel:
         return 1 / (1 + F.exp(-total))
 
 
+def lasso_weights(met: np.ndarray, labels: np.ndarray, penalty: float, steps: int = 1000) -> tuple[float, np.ndarray]:
+    """The intercept and weights that minimise the mean logistic loss plus ``penalty``
+    times the sum of absolute weights, by accelerated proximal gradient steps.
+    ``met`` has a row per text and a column per rule."""
+    x = np.hstack([np.ones((len(met), 1)), met])
+    patterns, at = np.unique(x, axis=0, return_inverse=True)  # texts that meet the same rules count as one
+    share = np.bincount(at.ravel()) / len(x)
+    positive = np.bincount(at.ravel(), labels) / len(x)
+    size = 4 / np.linalg.eigvalsh(patterns.T * share @ patterns)[-1]
+    shrink = np.full(x.shape[1], size * penalty)
+    shrink[0] = 0
+    weights = ahead = np.zeros(x.shape[1])
+    for step in range(steps):
+        error = share / (1 + np.exp(-(patterns @ ahead))) - positive
+        moved = ahead - size * (error @ patterns)
+        moved = np.sign(moved) * np.maximum(np.abs(moved) - shrink, 0)
+        weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
+    return float(weights[0]), weights[1:]
+
+
 def fit_quality_model(docs: DataFrame, labels: DataFrame, label_col: str = "quality", max_rows: int = 20_000,
                       trees: int = 20, depth: int = 3, penalty: float = 0.002) -> RuleModel:
     """Fit on at most ``max_rows`` labelled documents outside fold 0. Labels of one
-    class only, or none, give a constant score."""
-    rows = materialize(training_rows(docs, labels, label_col, max_rows))
-    shares = rows.agg(F.avg("label"), F.count(F.lit(1))).first()
-    if not shares[1] or shares[0] in (0.0, 1.0):
-        return RuleModel(0.0 if not shares[1] else 10.0 * (2 * shares[0] - 1), ())
-    measured = materialize(statistics(rows).join(rows.select("doc_id", "label"), "doc_id").coalesce(8))
-    vectors = VectorAssembler(inputCols=list(STATISTICS), outputCol="features").transform(measured)
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=64, seed=7).fit(vectors)
-    rules = tree_rules(forest)
+    class only, or none, give a constant score.
+
+    Spark measures the texts and grows the trees. The lasso runs on the driver, over
+    the few statistics of those rows.
+    """
+    rows = training_rows(docs, labels, label_col, max_rows).withColumn("key", F.struct("doc_id", "label"))
+    measured = materialize(statistics(rows, "key").select(F.col("doc_id.label").alias("label"), *STATISTICS))
+    sample = measured.toPandas()
+    if sample["label"].nunique() < 2:
+        return RuleModel(0.0 if sample.empty else 10.0 * (2 * sample["label"][0] - 1), ())
+    vectors = VectorAssembler(inputCols=list(STATISTICS), outputCol="features").transform(measured.coalesce(8))
+    rules = tree_rules(RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=64, seed=7).fit(vectors))
     if not rules:
         return RuleModel(0.0, ())
-    met = measured.select("label", array_to_vector(F.array(*[rule_column(r).cast("double") for r in rules]))
-                          .alias("features"))
-    lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, standardization=False, maxIter=100).fit(met)
-    weights = [(r, float(w)) for r, w in zip(rules, lasso.coefficients.toArray()) if abs(w) > 1e-9]
-    return RuleModel(float(lasso.intercept), tuple(weights))
+    met = np.column_stack([np.logical_and.reduce([(sample[n] <= t) if below else (sample[n] > t)
+                                                  for n, below, t in rule]) for rule in rules])
+    intercept, weights = lasso_weights(met, sample["label"].to_numpy(), penalty)
+    return RuleModel(intercept, tuple((r, float(w)) for r, w in zip(rules, weights) if abs(w) > 1e-9))
 
 
 def score_quality(docs: DataFrame, model: RuleModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
