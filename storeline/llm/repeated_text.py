@@ -158,17 +158,22 @@ def repeated_intervals(texts: DataFrame, length: int, gram: int) -> DataFrame:
     kinds = materialize(mixed.groupBy("whole").agg(F.count(F.lit(1)).alias("copies"), F.min(
         F.struct("row", "place", "gram")).alias("first")))
     copied = mixed.join(kinds.where("copies > 1").select("whole"), "whole", "left_semi").select("row", "place")
-    wanted = kinds.select("first.*", (F.col("copies") == 1).alias("open")).groupBy("row") \
-        .agg(F.collect_list(F.struct("place", "gram", "open")).alias("runs"))
+    # Cells are dealt before the texts are read, so only runs to be compared are cut, and once.
+    firsts = kinds.select("first.*", (F.col("copies") == 1).alias("open"))
+    wanted = comparison_cells(firsts, F.array("gram"), "place", max_rows=50_000) \
+        .groupBy("row").agg(F.collect_list(F.struct("place", "cell", "open")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = None
         for b in batches:
             for row, text, runs in zip(b.column("row").to_pylist(), b.column("text"), b.column("runs").to_pylist()):
-                raw = text.as_buffer().to_pybytes()
+                if row == before:  # a repeated row brings nothing new
+                    continue
+                before, raw = row, text.as_buffer().to_pybytes()
                 places = [r["place"] for r in runs]
                 yield pa.RecordBatch.from_pydict({
                     "row": pa.array([row] * len(runs), pa.int64()), "place": pa.array(places, pa.int64()),
-                    "gram": pa.array([r["gram"] for r in runs], pa.int64()),
+                    "cell": pa.array([r["cell"] for r in runs], pa.int64()),
                     "open": pa.array([r["open"] for r in runs], pa.bool_()),
                     "part": pa.array([raw[p >> 12:(p >> 12) + (p & 4095) + length - 1] for p in places], pa.binary())})
 
@@ -200,9 +205,8 @@ def repeated_intervals(texts: DataFrame, length: int, gram: int) -> DataFrame:
                     [pa.array(t["row"].to_numpy()[run[firsts]]),
                      pa.array(((place[run[firsts]] >> 12) + offset[firsts]) << 12 | counts)], ["row", "place"])
 
-    parts = texts.join(wanted, "row").mapInArrow(cut, "row long, place long, gram long, open boolean, part binary")
-    cells = comparison_cells(parts, F.array("gram"), "place", max_rows=50_000).drop("gram", "side", "table")
-    partly = cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "row long, place long")
+    parts = texts.join(wanted, "row").mapInArrow(cut, "row long, place long, cell long, open boolean, part binary")
+    partly = parts.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "row long, place long")
     return alike.unionByName(copied).unionByName(partly).select("row", start.alias("start"), n.alias("n"))
 
 
