@@ -159,8 +159,9 @@ def repeated_intervals(texts: DataFrame, length: int, gram: int) -> DataFrame:
         F.struct("row", "place", "gram")).alias("first")))
     copied = mixed.join(kinds.where("copies > 1").select("whole"), "whole", "left_semi").select("row", "place")
     # Cells are dealt before the texts are read, so only runs to be compared are cut, and once.
-    firsts = kinds.select("first.*", (F.col("copies") == 1).alias("open"))
-    wanted = comparison_cells(firsts, F.array("gram"), "place", max_rows=50_000) \
+    # A frequent gram is cut by the name of the whole run, which is unique here; near copies share their places.
+    firsts = kinds.select("first.*", "whole", (F.col("copies") == 1).alias("open"))
+    wanted = comparison_cells(firsts, F.array("gram"), "whole", max_rows=50_000) \
         .groupBy("row").agg(F.collect_list(F.struct("place", "cell", "open")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
