@@ -167,6 +167,14 @@ def test_recommendations_find_held_out_complements(spark):
     assert not any((r.customer_id, r.product_id) in bought for r in recs)
 
 
+def test_recommendations_sum_over_all_rules(spark):
+    # Made-up orders: a bag was bought once with each of 150 products, and alone by one more customer.
+    rows = [(f"c{i}", f"o{i}", p) for i in range(150) for p in ("bag", f"p{i:03d}")] + [("new", "o", "bag")]
+    df = spark.createDataFrame(rows, "customer_id string, order_id string, product_id string")
+    recs = modelling.product_recommendations(df, per_customer=150).where("customer_id = 'new'").collect()
+    assert {r.product_id: r.score for r in recs} == {f"p{i:03d}": pytest.approx(1 / (151 + 5)) for i in range(150)}
+
+
 def test_forecast_beats_flat_average_on_held_out_weeks(spark):
     # Made-up daily sales with a strong weekday pattern.
     start = dt.date(2024, 1, 1)
