@@ -27,10 +27,18 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+# The lookahead lets a match start inside an earlier one that fails its check or ends too late.
+IBAN = re.compile(r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}))")
+IBAN_LENGTHS = {country: int(n) for n, countries in {
+    "15": "NO", "16": "BE", "18": "DK FI FK FO GL NL SD", "19": "MK SI", "20": "AT BA EE KZ LT LU MN XK",
+    "21": "CH HR LI LV", "22": "BG BH CR DE GB GE IE ME RS VA", "23": "AE GI IL IQ OM SO TL",
+    "24": "AD CZ ES MD PK RO SA SE SK TN VG", "25": "LY PT ST", "26": "IS TR", "27": "BI DJ FR GR IT MC MR SM",
+    "28": "AL AZ BY CY DO GT HN HU LB NI PL SV", "29": "BR EG PS QA UA", "30": "JO KW MU YE", "31": "MT SC",
+    "32": "LC", "33": "RU"}.items() for country in countries.split()}
 LOCAL_PHONE = re.compile(r"(?<![0-9+.-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9-])")
 NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 DIGIT = re.compile(r"[0-9]")
+WORD_CHAR = re.compile(r"[A-Za-z0-9]")
 
 CONTEXT_CHARS = 40
 # Words that make a kind likelier when they stand shortly before or after a span.
@@ -79,6 +87,24 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", done)
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Leftmost non-overlapping account numbers. One ends where its country's length says,
+    or, for a country without a known length, at the last word end that passes the check."""
+    done = 0
+    for m in IBAN.finditer(text):
+        start, far = m.span(1)
+        if start < done:
+            continue
+        length, n, ends = IBAN_LENGTHS.get(text[start:start + 2]), 0, []
+        for at in range(start, far):
+            n += text[at] != " "
+            if text[at] != " " and (n == length if length else n >= 15) and not WORD_CHAR.match(text, at + 1):
+                ends.append(at + 1)
+        done = next((e for e in reversed(ends) if iban_valid(text[start:e])), done)
+        if done > start:
+            yield start, done
+
+
 def _digits(s: str) -> str:
     return "".join(c for c in s if c in "0123456789")
 
@@ -97,7 +123,7 @@ def find_spans(text: str, min_score: float = 0.6) -> list[tuple[str, int, int, f
                   if 14 <= len(d := _digits(m.group())) <= 19 and luhn_valid(d)]
         found += [("phone", *m.span()) for m in PHONE.finditer(text) if 10 <= len(_digits(m.group())) <= 15]
         taken = sorted((s, e) for _, s, e in found)
-        extra = [("iban", *m.span()) for m in IBAN.finditer(text) if iban_valid(m.group())]
+        extra = [("iban", *span) for span in _ibans(text)]
         extra += [("local_phone", *m.span()) for m in LOCAL_PHONE.finditer(text)]
         extra += [("national_id", *m.span()) for m in NATIONAL_ID.finditer(text)]
         found += [x for x in extra if not any(s < x[2] and x[1] < e for s, e in taken)]
