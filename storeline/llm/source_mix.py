@@ -70,7 +70,8 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, smooth
     ``copy_col`` numbers a row's copies from 0 (None leaves it out)
     and replaces a column of that name.
 
-    Rows with the same id and source draw the same count. Rates are joined by
+    Rows with the same id and source draw the same count; rows without an id do so only
+    if all their columns are equal. Rates are joined by
     broadcast while there are at most ``max_broadcast_sources`` sources; beyond that
     the rates are repeated ``salts`` times, so that no source meets in one task. An
     empty table gives no rows.
@@ -79,19 +80,20 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, smooth
     rates = materialize(source_rates(docs, weights, smoothing, source_col, size_col).select("source", cdf("rate").alias("cdf")))
     # The document travels as one value, so its columns can't clash with those added here.
     keyed = docs.select(F.struct("*").alias("doc"), F.col(source_col).alias("of"), F.col(id_col).alias("id"),
-                        uniform(seed, id_col, source_col).alias("u"))
+                        F.when(F.col(id_col).isNull(), F.xxhash64(F.to_json(F.struct("*")))).alias("content")) \
+        .withColumn("u", uniform(seed, "id", "of", "content"))  # a NULL leaves a hash as it is
     same = F.col("of").eqNullSafe(F.col("source"))
     if rates.count() <= max_broadcast_sources:
         drawn = keyed.join(F.broadcast(rates), same)
     else:
         salted = rates.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        own_salt = F.pmod(F.xxhash64(F.lit("salt"), "id"), F.lit(salts)).cast("int")
+        own_salt = F.pmod(F.xxhash64(F.lit("salt"), "id", "content"), F.lit(salts)).cast("int")
         drawn = keyed.withColumn("own_salt", own_salt).join(salted, same & (F.col("own_salt") == F.col("salt")))
     # The count is how many values of the distribution function lie at or below u.
     count = F.size(F.filter("cdf", lambda p: p <= F.col("u")))
     copies = drawn.withColumn("n", count).where("n > 0") \
-        .select("doc", "id", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("copy")) \
-        .select("doc", "copy", F.xxhash64(F.lit(seed + 1), "id", "copy").alias("place"))
+        .select("doc", "id", "content", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("copy")) \
+        .select("doc", "copy", F.xxhash64(F.lit(seed + 1), "id", "content", "copy").alias("place"))
     shuffled = copies.repartition("place").sortWithinPartitions("place")
     columns = [F.col("doc")[c].alias(c) for c in docs.columns if c != copy_col]
     return shuffled.select(*columns, *([F.col("copy").alias(copy_col)] if copy_col else []))
