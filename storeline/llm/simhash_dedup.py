@@ -175,10 +175,12 @@ def near_duplicates(docs: DataFrame, radius: int = 3, shingle_words: int = 3, id
 def keep_one_of_each(docs: DataFrame, radius: int = 3, shingle_words: int = 3, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
     """The rows of ``docs``, with all their columns, that have the smallest id of their
-    group of near duplicates. Of rows with one id a single one stays; a row without an
-    id takes part under a hash of its text."""
-    key = F.coalesce(F.col(id_col), F.xxhash64(text_col))
-    keyed = docs.select(F.struct("*").alias("doc"), key.alias("key"), F.col(text_col).alias("text"))
+    group of near duplicates; rows without an id come after all others. Of several rows
+    with that id, the text with the smallest hash stays, once."""
+    text = F.col(text_col)
+    key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"),
+                   F.xxhash64(text.isNull(), text).alias("content"))
+    keyed = docs.select(F.struct("*").alias("doc"), key.alias("key"), text.alias("text"))
     groups = near_duplicates(keyed, radius, shingle_words, "key", "text")
     first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
     return keyed.select("key", "doc").join(first, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
