@@ -436,16 +436,14 @@ def product_dim_fanout(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def quarantine_bad_order_lines(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Check every delivered order line once and split the result: lines with fields that
-    fail to parse go to quality.order_line_quarantine (returned), and the silver build
-    of the others to silver.order_items_checked."""
+    """Split the delivered order lines: those with fields that fail to parse go to
+    quality.order_line_quarantine (returned), and the silver build of the others to
+    silver.order_items_checked."""
     store = TableStore(spark)
-    flagged = orders.quarantine_flags(_feed(spark, feed_dir, feeds.ORDER_LINE)) \
-        .withColumn("passed", F.size("failed_fields") == 0)
-    checked = store.write(flagged, "quality.order_lines_checked", partition_by=["passed"])
-    passed = bronze_plan.bronze_table(checked.where("passed"), feeds.ORDER_LINE)
+    flagged = orders.quarantine_flags(_feed(spark, feed_dir, feeds.ORDER_LINE))
+    passed = bronze_plan.bronze_table(flagged.where(F.size("failed_fields") == 0), feeds.ORDER_LINE)
     store.write(orders.silver_order_items(passed), "silver.order_items_checked")
-    return store.write(orders.quarantined_lines(checked.where("NOT passed")), "quality.order_line_quarantine")
+    return store.write(orders.quarantined_lines(flagged), "quality.order_line_quarantine")
 
 
 def orphan_keys_report(spark: SparkSession, feed_dir: str) -> DataFrame:

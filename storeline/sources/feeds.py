@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from storeline.sources.files import path_exists
+
 S, I, FL, TS = T.StringType(), T.IntegerType(), T.FloatType(), T.TimestampType()
 
 
@@ -85,12 +87,6 @@ def read_feed(spark: SparkSession, feed_dir: str, spec: FeedSpec) -> DataFrame:
     return spark.read.schema(spec.schema).parquet(feed_path(feed_dir, spec))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether Spark's file systems have the path."""
-    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
-
-
 def read_feed_as_delivered(spark: SparkSession, feed_dir: str, spec: FeedSpec) -> DataFrame:
     """Read a delivered Parquet feed with whatever schema its files carry (for checks)."""
     return spark.read.parquet(feed_path(feed_dir, spec))

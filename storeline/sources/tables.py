@@ -8,18 +8,20 @@ Every layer write replaces all rows of its table. Three schema rules exist:
 * ``replace`` - rows and schema are both replaced.
 
 A column whose type differs from the table's is refused under ``merge`` and
-``strict``; a refused write raises before anything is written, so the table is
-left unchanged.
+``strict``; whether a type may hold NULLs makes no difference. A refused write raises
+before anything is written, so the table is left unchanged.
 
 Every write goes to a new version folder below the table's folder. The newest folder
 that Spark marked as complete is the table, so a failed write changes nothing, a
 table can be written from its own rows, and earlier results stay readable. Old
-versions are kept until the warehouse's owner removes them. The session catalog has a
-view ``<layer>.<table>`` of the newest version for SQL.
+versions are kept until the warehouse's owner removes them. The schema that a version was
+written with lies beside its folder, since partition columns lose their type in folder
+names. The session catalog has a view ``<layer>.<table>`` of the newest version for SQL.
 """
 
 from __future__ import annotations
 
+import json
 import threading
 import time
 import uuid
@@ -28,6 +30,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from storeline.sources.files import file_system, path_exists, read_text, write_text
+
 LAYERS = ("bronze", "silver", "gold")
 _catalog_lock = threading.Lock()
 
@@ -36,13 +40,24 @@ class SchemaConflict(ValueError):
     """A write whose columns do not fit the existing table under the chosen rule."""
 
 
+def nullable(dtype: T.DataType) -> T.DataType:
+    """The type with every field, element and map value allowed to be NULL, as Parquet reads it."""
+    if isinstance(dtype, T.StructType):
+        return T.StructType([T.StructField(f.name, nullable(f.dataType), True) for f in dtype.fields])
+    if isinstance(dtype, T.ArrayType):
+        return T.ArrayType(nullable(dtype.elementType), True)
+    if isinstance(dtype, T.MapType):
+        return T.MapType(nullable(dtype.keyType), nullable(dtype.valueType), True)
+    return dtype
+
+
 def align_to_table(df: DataFrame, existing: T.StructType, allow_new: bool) -> DataFrame:
     """Project ``df`` onto the schema of an existing table (see module rules)."""
     incoming = {f.name: f.dataType for f in df.schema.fields}
     cols = []
     for field in existing.fields:
         if field.name in incoming:
-            if incoming[field.name] != field.dataType:
+            if nullable(incoming[field.name]) != nullable(field.dataType):
                 raise SchemaConflict(
                     f"column {field.name}: table has {field.dataType.simpleString()}, "
                     f"write has {incoming[field.name].simpleString()}")
@@ -78,20 +93,23 @@ class TableStore:
 
     def versions(self, name: str) -> list[str]:
         """Folders of the table's complete versions, oldest first."""
-        jvm = self.spark.sparkContext._jvm
-        folder = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        fs, folder = file_system(self.spark, self.path(name))
         if not fs.exists(folder):
             return []
-        names = sorted(s.getPath().getName() for s in fs.listStatus(folder)
-                       if s.getPath().getName().startswith("version-"))
-        return [f"{self.path(name)}/{v}" for v in names
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/{v}/_SUCCESS"))]
+        names = sorted(s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory())
+        return [f"{self.path(name)}/{v}" for v in names if v.startswith("version-")
+                and path_exists(self.spark, f"{self.path(name)}/{v}/_SUCCESS")]
+
+    def read_version(self, version: str) -> DataFrame:
+        """One version's rows with the schema it was written with."""
+        stored = read_text(self.spark, f"{version}.schema.json")
+        reader = self.spark.read.schema(T.StructType.fromJson(json.loads(stored))) if stored else self.spark.read
+        return reader.parquet(version)
 
     def existing_schema(self, name: str) -> T.StructType | None:
         """Schema of the table's newest version; None for a table that was never written."""
         versions = self.versions(name)
-        return self.spark.read.parquet(versions[-1]).schema if versions else None
+        return self.read_version(versions[-1]).schema if versions else None
 
     def write(self, df: DataFrame, name: str, rule: str = "merge",
               partition_by: list[str] | None = None) -> DataFrame:
@@ -107,29 +125,32 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         version = f"{self.path(name)}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        write_text(self.spark, f"{version}.schema.json", nullable(out.schema).json())
         writer.parquet(version)
         self._register(name, version)
-        return self.spark.read.schema(out.schema).parquet(version).select(*df.columns)
+        return self.read_version(version).select(*df.columns)
 
     def _register(self, name: str, version: str) -> None:
         location = version.replace("`", "``")
+        typed = ", ".join(f"CAST(`{f.name.replace('`', '``')}` AS {f.dataType.simpleString()})"
+                          f" AS `{f.name.replace('`', '``')}`" for f in self.read_version(version).schema.fields)
         with _catalog_lock:
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name.split('.')[0]}")
-            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{location}`")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {typed} FROM parquet.`{location}`")
 
     def read(self, name: str) -> DataFrame:
         """The newest complete version of the table."""
         versions = self.versions(name)
         if not versions:
             raise LookupError(f"table {name} was never written")
-        return self.spark.read.parquet(versions[-1])
+        return self.read_version(versions[-1])
 
     def restore(self, name: str) -> DataFrame:
         """Undo the last write: the version before it is copied to the top, schema included."""
         versions = self.versions(name)
         if len(versions) < 2:
             raise LookupError(f"table {name} has no earlier version")
-        return self.write(self.spark.read.parquet(versions[-2]), name, rule="replace")
+        return self.write(self.read_version(versions[-2]), name, rule="replace")
 
     def row_count(self, name: str) -> int:
         return self.read(name).count()

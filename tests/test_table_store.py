@@ -64,3 +64,19 @@ def test_restore_undoes_the_last_write(spark, store):
     store.write(spark.range(9).selectExpr("CAST(id AS string) AS other"), "silver.t", rule="replace")
     assert values(store.restore("silver.t")) == [0, 1, 2]
     assert store.read("silver.t").columns == ["id"]
+
+
+def test_partitioned_tables_and_arrays_are_written_twice(spark, store):
+    rows = spark.range(4).select("id", (F.col("id") % 2 == 0).alias("even"), F.array(F.lit("a")).alias("tags"))
+    for _ in range(2):
+        store.write(rows, "silver.t", partition_by=["even"])
+    assert dict(store.read("silver.t").dtypes)["even"] == "boolean"
+    with_nulls = rows.withColumn("tags", F.array(F.lit(None).cast("string")))
+    assert sorted(map(tuple, store.write(with_nulls, "silver.t").collect())) == \
+        [(i, i % 2 == 0, [None]) for i in range(4)]
+    assert dict(spark.table("silver.t").dtypes) == dict(rows.dtypes)
+
+
+def test_quarantine_runs_twice(spark):
+    first, second = (jobs.quarantine_bad_order_lines(spark, data_dir("sf0.001")) for _ in range(2))
+    assert first.count() == second.count() > 0
