@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from storeline.llm import personal_data, secret_scan
 from storeline.llm.embedding_dedup import near_duplicate_vectors
 from storeline.llm.labelled import fold
+from storeline.llm.middle_filling import fill_in_middle, store_frames, training_text_digests
+from storeline.llm.page_text import extract_page_text
 from storeline.llm.piece_codec import encode_documents
 from storeline.llm.quality_model import fit_quality_model, score_quality
 from storeline.llm.quality_rules import apply_quality_rules
@@ -97,3 +99,14 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_text_report(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that stand in the corpus more than once."""
     return remove_repeated_text(read_table(spark, folder, "documents"), with_text=False)
+
+
+def middle_filling_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Form and cuts of every document's training text for filling in the middle, with digests
+    of it and of the text restored from it."""
+    return training_text_digests(fill_in_middle(store_frames(read_table(spark, folder, "documents"))))
+
+
+def page_text_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page, without menus, adverts and other parts of its site."""
+    return extract_page_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
