@@ -105,6 +105,16 @@ def _ibans(text: str) -> Iterator[tuple[int, int]]:
             yield start, done
 
 
+def _apart(spans: list[tuple[str, int, int]], taken: list[tuple[int, int]]) -> Iterator[tuple[str, int, int]]:
+    """The spans that overlap none of ``taken``, found in one pass over both in order."""
+    taken, k, far = sorted(taken), 0, 0
+    for kind, start, end in sorted(spans, key=lambda x: x[2]):
+        while k < len(taken) and taken[k][0] < end:
+            far, k = max(far, taken[k][1]), k + 1
+        if far <= start:
+            yield kind, start, end
+
+
 def _digits(s: str) -> str:
     return "".join(c for c in s if c in "0123456789")
 
@@ -122,11 +132,11 @@ def find_spans(text: str, min_score: float = 0.6) -> list[tuple[str, int, int, f
         found += [("card", *m.span()) for m in CARD.finditer(text)
                   if 14 <= len(d := _digits(m.group())) <= 19 and luhn_valid(d)]
         found += [("phone", *m.span()) for m in PHONE.finditer(text) if 10 <= len(_digits(m.group())) <= 15]
-        taken = sorted((s, e) for _, s, e in found)
-        extra = [("iban", *span) for span in _ibans(text)]
-        extra += [("local_phone", *m.span()) for m in LOCAL_PHONE.finditer(text)]
+        # A confirmed account number stands even where its digits also pass as a card's.
+        found += [("iban", *span) for span in _ibans(text)]
+        extra = [("local_phone", *m.span()) for m in LOCAL_PHONE.finditer(text)]
         extra += [("national_id", *m.span()) for m in NATIONAL_ID.finditer(text)]
-        found += [x for x in extra if not any(s < x[2] and x[1] < e for s, e in taken)]
+        found += _apart(extra, [(s, e) for _, s, e in found])
     out = []
     for kind, s, e in found:
         near = text[max(0, s - CONTEXT_CHARS):s] + " " + text[e:e + CONTEXT_CHARS]

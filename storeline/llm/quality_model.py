@@ -24,14 +24,14 @@ from storeline.session import materialize
 Condition = tuple[str, bool, float]
 
 STATISTICS = {
-    "n_words": lambda: F.least(F.col("n_words"), F.lit(1000)),
+    "n_words": lambda: F.col("n_words"),
     "word_length": lambda: F.col("word_chars") / _words(),
     "symbols": lambda: F.col("n_symbols") / _words(),
     "capitals": lambda: F.col("n_capitals") / _words(),
     "stop_words": lambda: F.col("n_stop_words") / _words(),
     "repeats": lambda: F.col("n_repeat_words") / _words(),
     "duplicate_lines": lambda: F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
-    "line_words": lambda: F.least(F.col("n_words") / F.greatest(F.col("n_lines"), F.lit(1)), F.lit(1000)),
+    "line_words": lambda: F.col("n_words") / F.greatest(F.col("n_lines"), F.lit(1)),
 }
 
 
@@ -104,13 +104,13 @@ def lasso_weights(met: np.ndarray, labels: np.ndarray, penalty: float, steps: in
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, label_col: str = "quality", max_rows: int = 20_000,
                       trees: int = 20, depth: int = 3, penalty: float = 0.002) -> RuleModel:
-    """Fit on at most ``max_rows`` labelled documents outside fold 0. Labels of one
-    class only, or none, give a constant score.
+    """Fit on at most ``max_rows`` labelled documents outside fold 0, copies of one text
+    counted once. Labels of one class only, or none, give a constant score.
 
     Spark measures the texts and grows the trees. The lasso runs on the driver, over
     the few statistics of those rows.
     """
-    rows = training_rows(docs, labels, label_col, max_rows).withColumn("key", F.struct("doc_id", "label"))
+    rows = training_rows(docs, labels, label_col, max_rows).dropDuplicates(["text"]).withColumn("key", F.struct("doc_id", "label"))
     measured = materialize(statistics(rows, "key").select(F.col("doc_id.label").alias("label"), *STATISTICS))
     sample = measured.toPandas()
     if sample["label"].nunique() < 2:

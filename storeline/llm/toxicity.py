@@ -121,20 +121,20 @@ def fit_weights(labels: np.ndarray, own: list[list[int]], twins: list[list[int]
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", max_rows: int = 20_000,
-                       max_terms: int = 3000, min_texts: int = 5) -> ToxicityModel:
+                       prior: float = 5.0) -> ToxicityModel:
     """Fit on at most ``max_rows`` labelled documents outside fold 0, copies of one
-    text counted once, and the ``max_terms`` terms that mark toxic texts best among
-    those in at least ``min_texts`` of them. Identity terms are always candidates.
-    Without toxic labels every score is 0."""
+    text counted once, and on all terms that mark toxic texts. To weigh rare terms down,
+    each one counts as if it stood in ``prior`` more texts with the usual share of toxic
+    ones. Identity terms are always among them. Without toxic labels every score is 0."""
     rows = materialize(training_rows(docs, labels, label_col, max_rows).dropDuplicates(["text"]))
     totals = rows.agg(F.sum("label"), F.count(F.lit(1))).first()
     toxic, clean = totals[0] or 0.0, (totals[1] or 0) - (totals[0] or 0.0)
     if not toxic:
         return ToxicityModel(-50.0, {})
-    odds = F.log(((F.col("toxic") + 0.5) / (toxic + 1)) / ((F.col("clean") + 0.5) / (clean + 1)))
-    marked = _term_counts(rows).where((F.col("toxic") >= min_texts) & ((odds > 1.5) | F.col("term").isin(*SWAP))) \
-        .orderBy((F.col("toxic") * odds).desc(), "term").limit(max_terms)
-    index = {r["term"]: i for i, r in enumerate(marked.select("term").collect())}
+    share = (toxic + 1) / (toxic + clean + 2)
+    odds = F.log((F.col("toxic") + prior * share) / share / ((F.col("clean") + prior * (1 - share)) / (1 - share)))
+    marked = _term_counts(rows).where((odds > 1.5) | F.col("term").isin(*SWAP)).select("term").orderBy("term")
+    index = {r["term"]: i for i, r in enumerate(marked.collect())}
     found = sorted(_features(rows, index).collect(), key=lambda r: (r["own"], r["label"], r["twin"] or []))
     bias, weights = fit_weights(np.array([r["label"] for r in found]), [r["own"] for r in found],
                                 [r["twin"] for r in found], len(index))
