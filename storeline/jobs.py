@@ -20,6 +20,7 @@ from storeline.plans import bronze as bronze_plan
 from storeline.plans import changes, copurchase, customers, modelling, orders, profiling, quality, sales
 from storeline.plans import dimensions as dims
 from storeline.sources import feeds
+from storeline.sources.merged import MergedTable, Source
 from storeline.sources.tables import TableStore
 
 # Table names of the layered refresh, in build order.
@@ -199,9 +200,24 @@ def full_refresh(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- current state
 
+def _source(spark: SparkSession, feed_dir: str, spec: feeds.FeedSpec) -> Source:
+    """A feed whose landing files are applied one after another."""
+    order = ("landed_at", "landing_file") if spec is feeds.ORDER_LINE else ("source_file",)
+    return Source(_feed(spark, feed_dir, spec), order, feeds.delivered_path(spark, feed_dir, spec))
+
+
+def order_lines_current(spark: SparkSession, feed_dir: str, store: TableStore | None = None, **batches) -> MergedTable:
+    """silver.order_lines_current, brought up to date with the feed's newly landed files. Reports read
+    it instead of the feed. ``batches`` are the limits of ``MergedTable.catch_up``."""
+    table = MergedTable(store or TableStore(spark), "silver.order_lines_current", orders.LINE_KEY,
+                        _source(spark, feed_dir, feeds.ORDER_LINE))
+    return table.catch_up(orders.current_order_lines, orders.merge_order_lines, **batches)
+
+
 def _current(spark: SparkSession, feed_dir: str, *fields: str) -> DataFrame:
     """Current order lines with their keys and the named fields."""
-    return orders.current_order_lines(_feed(spark, feed_dir, feeds.ORDER_LINE), fields)
+    named = [f for f in orders.LINE_VALUES if f in fields]
+    return order_lines_current(spark, feed_dir).read().select(*orders.LINE_KEY, *named, "source_file", "landed_at")
 
 
 def _priced_current(spark: SparkSession, feed_dir: str, *fields: str) -> DataFrame:
@@ -227,19 +243,32 @@ def _orders_fact(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def upsert_order_lines_latest(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Current state of every order line, the latest delivery winning; writes silver.order_lines_current."""
-    return TableStore(spark).write(_current(spark, feed_dir, *orders.LINE_VALUES), "silver.order_lines_current")
+    """Current state of every order line, the latest delivery winning; merges new files into silver.order_lines_current."""
+    return order_lines_current(spark, feed_dir).read()
+
+
+def customers_current(spark: SparkSession, feed_dir: str, store: TableStore | None = None, **batches) -> MergedTable:
+    """silver.customers_current, brought up to date with the feed's new files."""
+    table = MergedTable(store or TableStore(spark), "silver.customers_current", ["customer_id"],
+                        _source(spark, feed_dir, feeds.CUSTOMER))
+    return table.catch_up(dims.latest_customers, dims.merge_customers, **batches)
 
 
 def customer_upsert_latest(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """One current row per customer, the latest file winning; writes silver.customers_current."""
-    return TableStore(spark).write(_latest_customers(spark, feed_dir), "silver.customers_current")
+    """One current row per customer, the latest file winning; merges new files into silver.customers_current."""
+    return customers_current(spark, feed_dir).read()
+
+
+def customer_versions(spark: SparkSession, feed_dir: str, store: TableStore | None = None, **batches) -> MergedTable:
+    """silver.customer_history, brought up to date with the feed's new files."""
+    table = MergedTable(store or TableStore(spark), "silver.customer_history", ["customer_id"],
+                        _source(spark, feed_dir, feeds.CUSTOMER))
+    return table.catch_up(dims.customer_rows, dims.merge_customer_history, **batches)
 
 
 def customer_history_scd2(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Dated attribute versions per customer; writes silver.customer_history."""
-    history = dims.customer_history(_feed(spark, feed_dir, feeds.CUSTOMER))
-    return TableStore(spark).write(history, "silver.customer_history")
+    """Dated attribute versions per customer; merges new files into silver.customer_history."""
+    return customer_versions(spark, feed_dir).read()
 
 
 def gold_fact_orders(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -503,10 +532,16 @@ def order_line_corrections(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- changes over time
 
+def order_line_changes(spark: SparkSession, feed_dir: str, store: TableStore | None = None, **batches) -> MergedTable:
+    """silver.order_line_changes: the last change of every order line, and in its log all changes."""
+    table = MergedTable(store or TableStore(spark), "silver.order_line_changes", orders.LINE_KEY,
+                        _source(spark, feed_dir, feeds.ORDER_LINE))
+    return table.catch_up(lambda batch: changes.deliveries(batch, orders.LINE_VALUES), changes.merge_changes, **batches)
+
+
 def order_line_change_feed(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Every insert and update of the current order lines; writes silver.order_line_changes."""
-    return TableStore(spark).write(changes.order_line_changes(_feed(spark, feed_dir, feeds.ORDER_LINE)),
-                                   "silver.order_line_changes")
+    """Every insert and update of the current order lines; new files append theirs to silver.order_line_changes."""
+    return order_line_changes(spark, feed_dir).read_log()
 
 
 def late_line_revenue_impact(spark: SparkSession, feed_dir: str, close_hours: int = 24) -> DataFrame:

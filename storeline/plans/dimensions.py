@@ -125,6 +125,22 @@ def latest_customers(feed: DataFrame) -> DataFrame:
         .select("customer_id", *CUSTOMER_ATTRIBUTES, "source_file")
 
 
+def merge_customers(current: DataFrame | None, batch: DataFrame) -> tuple[DataFrame, None]:
+    """Current customers after the latest customers of further files."""
+    if current is None:
+        return batch, None
+    both = current.unionByName(batch)
+    return latest_by_key(both, ["customer_id"], order=["source_file", *CUSTOMER_ATTRIBUTES]), None
+
+
+def merge_customer_history(history: DataFrame | None, batch: DataFrame) -> tuple[DataFrame, None]:
+    """Customer versions after the rows of further files, which come after all files before."""
+    if history is not None:
+        started = history.select("customer_id", *CUSTOMER_ATTRIBUTES, F.col("valid_from_file").alias("source_file"))
+        batch = started.unionByName(batch)
+    return customer_history(batch), None
+
+
 def latest_products(feed: DataFrame) -> DataFrame:
     """One current row per product id with upper-cased codes: the row from the
     greatest file, ties to the greatest rating count."""
@@ -135,6 +151,12 @@ def latest_products(feed: DataFrame) -> DataFrame:
     return latest_by_key(rows, ["product_id"], order=["source_file", "rating_count"])
 
 
+def customer_rows(feed: DataFrame) -> DataFrame:
+    """The different rows of a customer file that name a customer."""
+    return feed.where(F.col("customer_id").isNotNull()) \
+        .select("customer_id", *CUSTOMER_ATTRIBUTES, "source_file").distinct()
+
+
 def customer_history(feed: DataFrame) -> DataFrame:
     """Dated attribute versions per customer (type 2 history).
 
@@ -143,8 +165,7 @@ def customer_history(feed: DataFrame) -> DataFrame:
     previous row. Identical rows are collapsed first, so the per-customer window
     only sees distinct (file, attributes) rows.
     """
-    rows = feed.where(F.col("customer_id").isNotNull()) \
-        .select("customer_id", *CUSTOMER_ATTRIBUTES, "source_file").distinct()
+    rows = customer_rows(feed)
     order = [F.col("source_file").asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in CUSTOMER_ATTRIBUTES]
     w = Window.partitionBy("customer_id").orderBy(*order)
     same_as_previous = F.lit(True)

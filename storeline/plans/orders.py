@@ -158,11 +158,10 @@ def current_order_lines(feed: DataFrame, fields: Sequence[str] = LINE_VALUES) ->
         *LINE_KEY, *cleaned_fields(fields), F.col("landing_file").alias("source_file"), "landed_at")
 
 
-def merge_order_lines(current: DataFrame, batch_feed: DataFrame) -> DataFrame:
-    """Merge a batch of whole landing files into a current-lines table. The result does
-    not depend on how the files are split into batches, and re-applying a batch
-    changes nothing."""
-    return latest_lines(current.select(*CURRENT_LINE_COLUMNS).unionByName(current_order_lines(batch_feed)))
+def merge_order_lines(current: DataFrame | None, batch: DataFrame) -> tuple[DataFrame, None]:
+    """Current lines after a batch's. The result does not depend on how the landing files are
+    split into batches, and a batch that comes again changes nothing."""
+    return (latest_lines(current.unionByName(batch)) if current else batch), None
 
 
 def priced_lines(lines: DataFrame) -> DataFrame:

@@ -78,13 +78,19 @@ def feed_path(feed_dir: str, spec: FeedSpec) -> str:
     return f"{feed_dir.rstrip('/')}/{spec.name}.parquet"
 
 
-def read_feed(spark: SparkSession, feed_dir: str, spec: FeedSpec) -> DataFrame:
-    """Read a delivered feed with its declared schema: its Parquet table, or the CSV files
-    of the folder named like the feed if only that exists."""
+def delivered_path(spark: SparkSession, feed_dir: str, spec: FeedSpec) -> str:
+    """Where a feed lies: its Parquet table, or the folder of CSV files named like it if only that exists."""
     csv = f"{feed_dir.rstrip('/')}/{spec.name}"
-    if not path_exists(spark, feed_path(feed_dir, spec)) and path_exists(spark, csv):
-        return read_csv_feed(spark, csv, spec)
-    return spark.read.schema(spec.schema).parquet(feed_path(feed_dir, spec))
+    parquet = feed_path(feed_dir, spec)
+    return csv if not path_exists(spark, parquet) and path_exists(spark, csv) else parquet
+
+
+def read_feed(spark: SparkSession, feed_dir: str, spec: FeedSpec) -> DataFrame:
+    """Read a delivered feed with its declared schema."""
+    path = delivered_path(spark, feed_dir, spec)
+    if path != feed_path(feed_dir, spec):
+        return read_csv_feed(spark, path, spec)
+    return spark.read.schema(spec.schema).parquet(path)
 
 
 def read_feed_as_delivered(spark: SparkSession, feed_dir: str, spec: FeedSpec) -> DataFrame:

@@ -46,7 +46,7 @@ def test_current_lines_keep_the_latest_delivery_for_any_choice_of_fields(spark):
 def test_changes_skip_repeats_and_keep_returns_to_older_values(spark):
     feed = line_feed(spark, *[{"quantity": q, "landed_at": at(d), "landing_file": f"{d}.csv"}
                               for d, q in ((1, "1"), (2, "1"), (3, "2"), (4, "1"))], {"order_id": None})
-    got = rows_of(changes.order_line_changes(feed), "order_id", "change_no", "change_type", "quantity", "landing_file")
+    got = rows_of(changes.merge_changes(None, changes.deliveries(feed, orders.LINE_VALUES))[1], "order_id", "change_no", "change_type", "quantity", "landing_file")
     assert got == [("OD1", 1, "insert", 1, "1.csv"), ("OD1", 2, "update", 2, "3.csv"), ("OD1", 3, "update", 1, "4.csv"),
                    (None, 1, "insert", 1, "a.csv")]
 

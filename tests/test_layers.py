@@ -136,8 +136,9 @@ def test_merging_batches_in_any_split_gives_the_same_lines(spark):
     whole = orders.current_order_lines(feed)
     cut = feed.select(F.expr("percentile_approx(landed_at, 0.5)")).first()[0]
     early, late = feed.where(F.col("landed_at") < F.lit(cut)), feed.where(F.col("landed_at") >= F.lit(cut))
-    merged = orders.merge_order_lines(orders.current_order_lines(early), late)
-    again = orders.merge_order_lines(merged, late)
+    late = orders.current_order_lines(late)
+    merged, _ = orders.merge_order_lines(orders.current_order_lines(early), late)
+    again, _ = orders.merge_order_lines(merged, late)
     assert whole.exceptAll(merged).count() == 0 and merged.exceptAll(whole).count() == 0
     assert again.exceptAll(merged).count() == 0 and merged.count() == again.count()
 

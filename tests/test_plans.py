@@ -43,15 +43,23 @@ def test_reports_have_no_python_and_prune_columns(spark):
         assert not any(node in plan(df) for node in PYTHON_NODES)
 
 
-def test_reports_shuffle_only_the_fields_they_use(spark):
-    text = plan(jobs.channel_month_pivot(spark, data_dir("sf0.01")))
-    latest = re.search(r"Exchange\nInput \[\d+\]: \[order_id.*", text)[0]
-    assert "coupon" not in latest
+def test_current_lines_shuffle_only_the_fields_asked_for(spark):
+    feed = feeds.read_feed(spark, data_dir("sf0.01"), feeds.ORDER_LINE)
+    text = plan(orders.priced_lines(orders.current_order_lines(feed, ["channel", *orders.PRICING_FIELDS])))
     aggregate = re.search(r"partial_max\(struct\(.*", text)[0]
     assert "channel" in aggregate
     assert not any(c in aggregate for c in ("customer_id", "product_id", "order_ts", "coupon_code"))
 
 
+def test_reports_read_their_own_columns_of_the_stored_lines(spark):
+    jobs.channel_month_pivot(spark, data_dir("sf0.01"))
+    text = plan(jobs.channel_month_pivot(spark, data_dir("sf0.01")))
+    assert re.findall(r"ReadSchema: struct<(.*)>", text) == [
+        "dt:date,quantity:int,unit_price_currency:string,unit_price:double,discount_pct:double,tax_amount:double,"
+        "channel:string"]
+    assert "Sort" not in text and "landing_file" not in text
+
+
 def test_filters_reach_the_scan(spark):
     products = feeds.read_feed(spark, data_dir("sf0.01"), feeds.PRODUCT)
     text = plan(profiling.negative_rating_products(products))
