@@ -8,16 +8,19 @@ table, so downstream work reads stored files rather than recomputing lineage.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeline import session
 from storeline.plans import bronze as bronze_plan
-from storeline.plans import changes, copurchase, customers, modelling, orders, profiling, quality, sales
+from storeline.plans import changes, copurchase, customers, erasure, modelling, orders, profiling, quality, sales
 from storeline.plans import dimensions as dims
 from storeline.sources import feeds
 from storeline.sources.merged import MergedTable, Source
@@ -469,10 +472,14 @@ def quarantine_bad_order_lines(spark: SparkSession, feed_dir: str) -> DataFrame:
     quality.order_line_quarantine (returned), and the silver build of the others to
     silver.order_items_checked."""
     store = TableStore(spark)
-    flagged = orders.quarantine_flags(_feed(spark, feed_dir, feeds.ORDER_LINE))
-    passed = bronze_plan.bronze_table(flagged.where(F.size("failed_fields") == 0), feeds.ORDER_LINE)
-    store.write(orders.silver_order_items(passed), "silver.order_items_checked")
-    return store.write(orders.quarantined_lines(flagged), "quality.order_line_quarantine")
+    feed = _feed(spark, feed_dir, feeds.ORDER_LINE)
+    passed = feed.where(~reduce(or_, orders.parse_failures().values()))
+    silver = orders.silver_order_items(bronze_plan.bronze_table(passed, feeds.ORDER_LINE))
+    with ThreadPoolExecutor(2) as pool:
+        checked = pool.submit(store.write, silver, "silver.order_items_checked")
+        failing = pool.submit(store.write, orders.quarantined_lines(feed), "quality.order_line_quarantine")
+        checked.result()
+        return failing.result()
 
 
 def orphan_keys_report(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -569,6 +576,48 @@ def region_sales_at_order_time(spark: SparkSession, feed_dir: str) -> DataFrame:
                                               _all_customer_files(spark, feed_dir))
 
 
+# ---------------------------------------------------------------- erasing customers
+
+def customer_erasure(spark: SparkSession, feed_dir: str, ids: DataFrame | None = None,
+                     store: TableStore | None = None) -> DataFrame:
+    """Erase customers from the eleven stored tables that name them, keeping their sales without a name.
+
+    ``ids`` lists them in ``customer_id``; without it, a trial run takes all whose id ends in 7. Without
+    ``store`` the tables are first built in a warehouse of their own, so that no other job loses customers."""
+    feed = _feed(spark, feed_dir, feeds.CUSTOMER)
+    listed = ids if ids is not None else feed.where(F.col("customer_id").endswith("7"))
+    listed = session.materialize(listed.select("customer_id").where("customer_id IS NOT NULL").distinct())
+    if store is None:
+        store = TableStore(spark, f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/erasure-{uuid.uuid4().hex}")
+        build_customer_tables(spark, feed_dir, store)
+    return erasure.erase_customers([
+        *[erasure.plain_table(store, name, table, about) for name, table, about in (
+            ("bronze_customers", "bronze.customers", True), ("silver_customers", "silver.customers", True),
+            ("gold_dim_customers", "gold.dim_customers", True), ("bronze_order_items", "bronze.order_items", False),
+            ("silver_order_items", "silver.order_items", False), ("gold_fact_order_items", "gold.fact_order_items", False),
+            ("gold_fact_orders", "gold.fact_orders", False),
+            ("quarantine_bad_order_lines", "quality.order_line_quarantine", False))],
+        *[erasure.merged_table(name, table(spark, feed_dir, store), listed, about) for name, table, about in (
+            ("customer_upsert_latest", customers_current, True), ("customer_history_scd2", customer_versions, True),
+            ("upsert_order_lines_latest", order_lines_current, False))]], listed)
+
+
+def build_customer_tables(spark: SparkSession, feed_dir: str, store: TableStore) -> None:
+    """Write the tables that name customers to a warehouse."""
+    customer, lines = _feed(spark, feed_dir, feeds.CUSTOMER), _feed(spark, feed_dir, feeds.ORDER_LINE)
+    store.write(bronze_plan.bronze_table(customer, feeds.CUSTOMER), "bronze.customers")
+    store.write(bronze_plan.bronze_table(lines, feeds.ORDER_LINE), "bronze.order_items")
+    store.write(dims.silver_customers(store.read("bronze.customers")), "silver.customers")
+    store.write(dims.gold_dim_customers(store.read("silver.customers")), "gold.dim_customers")
+    store.write(orders.silver_order_items(store.read("bronze.order_items")), "silver.order_items")
+    store.write(orders.gold_fact_order_items(store.read("silver.order_items")), "gold.fact_order_items")
+    store.write(orders.quarantined_lines(lines), "quality.order_line_quarantine")
+    customers_current(spark, feed_dir, store)
+    customer_versions(spark, feed_dir, store)
+    current = order_lines_current(spark, feed_dir, store).read()
+    store.write(orders.gold_fact_orders(orders.priced_lines(current)), "gold.fact_orders")
+
+
 # ---------------------------------------------------------------- publishing
 
 def build_table_from_sql(spark: SparkSession, feed_dir: str, table: str = "gold.brand_catalogue",

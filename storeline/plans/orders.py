@@ -18,6 +18,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -108,17 +110,18 @@ def price_order_lines(feed: DataFrame) -> DataFrame:
                          "gross_amount", "discount_amount", "net_amount", "net_amount_inr")
 
 
-def quarantine_flags(feed: DataFrame) -> DataFrame:
-    """Adds ``failed_fields``: the parsed fields whose text is present but does not parse."""
+def parse_failures() -> dict[str, Column]:
+    """For each parsed field, whether its text is present but does not parse."""
     parsed = parsed_order_fields()
-    flags = [F.when(F.col(f).isNotNull() & parsed[f].isNull(), F.lit(f)) for f in PARSED_FIELDS]
-    return feed.withColumn("failed_fields", F.filter(F.array(*flags), lambda x: x.isNotNull()))
+    return {f: F.col(f).isNotNull() & parsed[f].isNull() for f in PARSED_FIELDS}
 
 
-def quarantined_lines(flagged: DataFrame) -> DataFrame:
-    """The flagged lines with a field that fails to parse, raw, with the failing fields."""
-    return flagged.where(F.size("failed_fields") > 0).select(
-        *RAW_ORDER_COLUMNS, F.col("landing_file").alias("source_file"), "failed_fields")
+def quarantined_lines(feed: DataFrame) -> DataFrame:
+    """The lines with a field that fails to parse, raw, with the failing fields."""
+    failures = parse_failures()
+    names = F.filter(F.array(*[F.when(failed, F.lit(f)) for f, failed in failures.items()]), lambda x: x.isNotNull())
+    return feed.where(reduce(or_, failures.values())).select(
+        *RAW_ORDER_COLUMNS, F.col("landing_file").alias("source_file"), names.alias("failed_fields"))
 
 
 def clean_order_lines(feed: DataFrame) -> DataFrame:

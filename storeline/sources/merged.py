@@ -171,11 +171,11 @@ class MergedTable:
             batches = None if batches is None else batches - 1
         return self
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame], affected: Column) -> None:
-        """Replace the rows of every bucket that holds an ``affected`` row by what ``change`` makes of
-        them; ``change`` keeps their keys. The log stays as it is."""
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], affected: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of every bucket in which ``affected`` finds some by what ``change`` makes
+        of them; ``change`` keeps their keys. The log stays as it is."""
         state = self.state()
-        hit = {r[0] for r in self.read().where(affected).select(self._bucket(state["count"])).distinct().collect()}
+        hit = {r[0] for r in affected(self.read()).select(self._bucket(state["count"])).distinct().collect()}
         if hit:
             folder, filled = self._write_buckets(change(self.read(sorted(hit))), state["count"])
             kept = {b: f for b, f in state["buckets"].items() if int(b) not in hit}
