@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from storeline import session
 from storeline.plans import bronze as bronze_plan
-from storeline.plans import changes, copurchase, customers, erasure, modelling, orders, profiling, quality, sales
+from storeline.plans import behaviour, changes, codes, copurchase, customers, erasure, modelling, orders, profiling, quality, sales
 from storeline.plans import dimensions as dims
 from storeline.sources import feeds
 from storeline.sources.merged import MergedTable, Source
@@ -576,6 +576,43 @@ def region_sales_at_order_time(spark: SparkSession, feed_dir: str) -> DataFrame:
                                               _all_customer_files(spark, feed_dir))
 
 
+# ---------------------------------------------------------------- patterns in sales and codes
+
+def basket_itemsets(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Sets of three or more products bought together in at least three orders, each as large as it can be."""
+    return copurchase.basket_itemsets(_current(spark, feed_dir, "product_id"))
+
+
+def repurchase_curves(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Chance that a customer buys again within n days of each purchase, counting those still waiting fairly."""
+    return behaviour.repurchase_curves(_current(spark, feed_dir, "dt", "customer_id", "quantity"))
+
+
+def price_response(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """How the units sold of each product react to its price, drawn towards its category."""
+    return behaviour.price_response(
+        _current(spark, feed_dir, "dt", "product_id", "quantity", "unit_price", "unit_price_currency"),
+        _latest_products(spark, feed_dir))
+
+
+def sales_anomalies(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Days whose revenue stands out from the same weekday around them, per channel, with few false alarms."""
+    return behaviour.sales_anomalies(daily_sales_by_channel(spark, feed_dir),
+                                     dims.silver_calendar(_bronze(spark, feed_dir, feeds.CALENDAR)))
+
+
+def brand_code_repair(spark: SparkSession, feed_dir: str, max_distance: int = 2) -> DataFrame:
+    """The brand most likely meant by each product brand code that matches no brand."""
+    return codes.brand_code_repair(dims.silver_products(_bronze(spark, feed_dir, feeds.PRODUCT)),
+                                   dims.silver_brands(_bronze(spark, feed_dir, feeds.BRAND)), max_distance)
+
+
+def column_dependencies(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Which columns of each feed determine others, and how many rows break each rule."""
+    return reduce(DataFrame.unionByName, [
+        codes.column_dependencies(_feed(spark, feed_dir, spec), spec.name, spec.data_columns) for spec in feeds.ALL_FEEDS])
+
+
 # ---------------------------------------------------------------- erasing customers
 
 def customer_erasure(spark: SparkSession, feed_dir: str, ids: DataFrame | None = None,

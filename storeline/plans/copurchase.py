@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeline.operators import graph
+from storeline.session import materialize
 
 DEFAULT_MIN_ORDERS = 20
 
@@ -22,6 +24,28 @@ def frequently_bought_pairs(current: DataFrame, min_orders: int = DEFAULT_MIN_OR
         (F.col("baskets") / F.col("baskets_a")).alias("confidence"))
 
 
+def basket_itemsets(current: DataFrame, min_orders: int = 3, least: int = 3) -> DataFrame:
+    """Sets of at least ``least`` products that at least ``min_orders`` orders contain, mined with
+    frequent-pattern trees. A set is left out if one more product can join it in just as many orders."""
+    baskets = materialize(current.where("order_id IS NOT NULL AND product_id IS NOT NULL")
+                          .groupBy("order_id").agg(F.collect_set("product_id").alias("items")))
+    total = baskets.count()
+    if not total:
+        return baskets.sparkSession.createDataFrame(
+            [], "products array<string>, set_size int, orders bigint, support double, lift double")
+    found = FPGrowth(minSupport=(min_orders - 0.5) / total).fit(baskets).freqItemsets
+    sets = materialize(found.select(F.array_sort("items").alias("products"), F.size("items").alias("set_size"),
+                                    F.col("freq").alias("orders")))
+    parts = F.explode(F.transform("products", lambda p: F.array_remove("products", p)))
+    explained = sets.where(F.col("set_size") > least).select(parts.alias("products"), "orders").distinct()
+    closed = sets.where(F.col("set_size") >= least).join(explained, ["products", "orders"], "left_anti")
+    single = sets.where("set_size = 1").select(F.col("products")[0].alias("product"), (F.col("orders") / total).alias("share"))
+    return closed.withColumn("product", F.explode("products")).join(single, "product") \
+        .groupBy("products", "set_size", "orders").agg(F.product("share").alias("expected")).select(
+            "products", "set_size", "orders", (F.col("orders") / total).alias("support"),
+            (F.col("orders") / total / F.col("expected")).alias("lift"))
+
+
 def product_bundle_components(pairs: DataFrame) -> DataFrame:
     """Connected groups of products linked by frequent pairs; each group is named
     by its smallest product id."""

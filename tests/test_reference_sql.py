@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from storeline import jobs
-from storeline.plans import copurchase_sql, dimensions_sql, orders_sql, profiling_sql, sales_sql
+from storeline.plans import behaviour_sql, copurchase_sql, dimensions_sql, orders_sql, profiling_sql, sales_sql
 from tests.conftest import assert_same_rows, data_dir
 
 AUDIT = ("ingested_at", "processed_at")
@@ -67,6 +67,11 @@ CASES = {
     "product_bundle_components": (jobs.product_bundle_components, copurchase_sql.PRODUCT_BUNDLE_COMPONENTS),
     "order_line_corrections": (jobs.order_line_corrections, profiling_sql.ORDER_LINE_CORRECTIONS),
     "full_refresh": (jobs.full_refresh, profiling_sql.FULL_REFRESH),
+    "repurchase_curves": (jobs.repurchase_curves, behaviour_sql.REPURCHASE_CURVES),
+    "price_response": (jobs.price_response, behaviour_sql.PRICE_RESPONSE),
+    "brand_code_repair": (jobs.brand_code_repair, behaviour_sql.BRAND_CODE_REPAIR),
+    "sales_anomalies": (lambda *where: jobs.sales_anomalies(*where).drop("is_anomaly"),
+                        behaviour_sql.SALES_ANOMALY_SCORES),
     "feed_schema_check": (jobs.feed_schema_check, profiling_sql.FEED_SCHEMA_CHECK),
 }
 
