@@ -306,12 +306,15 @@ def induce_wrappers(parsed: DataFrame, min_pages: int = 3) -> DataFrame:
 
 
 def extract_page_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-                      min_pages: int = 3) -> DataFrame:
+                      min_pages: int = 3, broadcast_kinds: int = 100_000) -> DataFrame:
     """``page_id``, ``url`` and the article of every page as ``text``: its blocks in page order, one
     a line. Text that stands at one place on all pages of a host is left out as template if at
-    least ``min_pages`` pages have it."""
+    least ``min_pages`` pages have it. The texts are shuffled only if there are more than
+    ``broadcast_kinds`` different trees."""
     parsed = materialize(parse_pages(pages, id_col, url_col, html_col))
-    wrapped = parsed.join(materialize(induce_wrappers(parsed, min_pages)), "kind", "left")
+    wrappers = materialize(induce_wrappers(parsed, min_pages))
+    few = wrappers.count() <= broadcast_kinds
+    wrapped = parsed.join(F.broadcast(wrappers) if few else wrappers, "kind", "left")
     kept = F.filter("blocks", lambda b: F.array_contains("kept", b["node"]))
     text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n")
     return wrapped.select("page_id", "url", F.coalesce(text, F.lit("")).alias("text"))
