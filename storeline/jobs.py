@@ -405,9 +405,9 @@ def _dimension_feeds(spark: SparkSession, feed_dir: str) -> dict[str, DataFrame]
 
 def table_shape(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Rows and columns of every raw feed and the rows left after its silver cleaning."""
-    session.prepare(spark)
-    delivered = {spec.name: feeds.read_feed_as_delivered(spark, feed_dir, spec) for spec in feeds.ALL_FEEDS}
-    return profiling.table_shape(delivered)
+    return profiling.table_shape(
+        {spec.name: _feed(spark, feed_dir, spec) for spec in feeds.ALL_FEEDS},
+        {spec.name: len(feeds.read_feed_as_delivered(spark, feed_dir, spec).columns) for spec in feeds.ALL_FEEDS})
 
 
 def null_key_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -613,6 +613,17 @@ def column_dependencies(spark: SparkSession, feed_dir: str) -> DataFrame:
         codes.column_dependencies(_feed(spark, feed_dir, spec), spec.name, spec.data_columns) for spec in feeds.ALL_FEEDS])
 
 
+def revenue_bridge(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """What changed each month's revenue: products gained and lost, units sold, prices and returns."""
+    return behaviour.revenue_bridge(_priced_current(spark, feed_dir, "dt", "product_id"))
+
+
+def raw_format_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The text formats of every raw column, the files they came in, and the values that cleaning loses."""
+    return reduce(DataFrame.unionByName, [
+        profiling.raw_format_profile(_feed(spark, feed_dir, spec), spec) for spec in feeds.ALL_FEEDS])
+
+
 # ---------------------------------------------------------------- erasing customers
 
 def customer_erasure(spark: SparkSession, feed_dir: str, ids: DataFrame | None = None,
@@ -689,10 +700,12 @@ def publish_quality_gate(spark: SparkSession, feed_dir: str, max_rate: float = 0
 
 def csv_feed_load(spark: SparkSession, csv_dir: str) -> DataFrame:
     """Load a delivery of CSV files, one folder per feed, into the bronze tables and
-    report rows, NULLs and totals per column to compare with the sender's."""
+    report rows, NULLs and totals per column to compare with the sender's. Dimension rows
+    keep the full path of their file, order lines its name."""
     run_ts, store = _run_time(), TableStore(spark)
     session.prepare(spark)
     loaded = {spec: store.write(bronze_plan.bronze_table(
-        feeds.read_csv_feed(spark, f"{csv_dir}/{spec.name}", spec), spec, run_ts), table)
+        feeds.read_csv_feed(spark, f"{csv_dir}/{spec.name}", spec, lineage_path=spec is not feeds.ORDER_LINE),
+        spec, run_ts), table)
         for table, spec in BRONZE_TABLES.values()}
     return profiling.control_totals(loaded)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storeline.functions import text
+from storeline.functions import dates, text
 from storeline.session import materialize
 
 MIN_PRICE_SPREAD = 1e-9
@@ -95,3 +95,30 @@ def sales_anomalies(daily: DataFrame, calendar: DataFrame, rate: float = 0.05) -
     limit = passing.select(F.max("p")).scalar()
     return scored.select("channel", "dt", "revenue_inr", "expected_inr", "score",
                          F.coalesce(F.col("p") <= limit, F.lit(False)).alias("is_anomaly"))
+
+
+def revenue_bridge(priced_current: DataFrame) -> DataFrame:
+    """Each month's revenue beside the month before, and what explains the change: products sold in one
+    of them only, more or fewer units at the old price, new prices, and returns. Lines are first
+    summed per month and product, and every sum also stands in the month after as its past."""
+    lines = priced_current.where("dt IS NOT NULL AND product_id IS NOT NULL AND net_amount_inr IS NOT NULL")
+    sold, inr = F.col("quantity") > 0, F.col("net_amount_inr")
+    sums = lines.groupBy(dates.month_start("dt").alias("month"), "product_id").agg(
+        F.sum(F.when(sold, F.col("quantity"))).alias("q"), F.sum(F.when(sold, inr)).alias("r"),
+        F.coalesce(F.sum(F.when(~sold, inr)), F.lit(0)).alias("back"))
+    none = [F.lit(None).cast("long").alias(c) for c in ("nq", "nr", "nback")]
+    now, past = ([F.col(c).alias(f"{c}{n}") for c in ("q", "r", "back")] for n in (1, 0))
+    empty = lambda n: [c.alias(f"{name}{n}") for c, name in zip(none, ("q", "r", "back"))]
+    both = sums.select("month", "product_id", *now, *empty(0)).unionByName(
+        sums.select(F.add_months("month", 1).alias("month"), "product_id", *past, *empty(1)))
+    pair = both.groupBy("month", "product_id").agg(*[F.sum(c).alias(c) for c in ("q1", "r1", "back1", "q0", "r0", "back0")])
+    old_price = F.col("r0") / F.col("q0")
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0))
+    r1, r0, back1, back0 = (F.coalesce(c, F.lit(0)) for c in ("r1", "r0", "back1", "back0"))
+    return pair.groupBy("month").agg(
+        total(r0 + back0).alias("previous_inr"), total(F.when(F.col("q0").isNull(), F.col("r1"))).alias("gained_inr"),
+        (-total(F.when(F.col("q1").isNull(), F.col("r0")))).alias("lost_inr"),
+        total((F.col("q1") - F.col("q0")) * old_price).cast("double").alias("volume_inr"),
+        total(F.col("r1") - F.col("q1") * old_price).cast("double").alias("price_inr"),
+        total(back1 - back0).alias("returns_inr"), total(r1 + back1).alias("current_inr"),
+        F.count("back1").alias("lines")).where("lines > 0").drop("lines")

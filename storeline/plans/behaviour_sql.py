@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from storeline.plans.duckdb_rules import (
-    BRAND_FIELDS, CALENDAR_DATE, LATEST_PRODUCTS_CTE, PRODUCT_FIELDS, with_current,
+    BRAND_FIELDS, CALENDAR_DATE, LATEST_PRODUCTS_CTE, PRODUCT_FIELDS, month_start, with_current,
 )
 from storeline.plans.sales_sql import DAILY_CTE
 
@@ -76,3 +76,25 @@ WITH brands AS (
 SELECT brand_code, product_rows, CAST(distance AS INTEGER) AS distance, COALESCE(candidates, 0) AS candidates,
        CASE WHEN candidates = 1 THEN named END AS suggested_code
 FROM asked LEFT JOIN nearest USING (brand_code) WHERE brand_code NOT IN (SELECT named FROM brands)"""
+
+REVENUE_BRIDGE = with_current("""
+SELECT m.month, CAST(COALESCE((SELECT sum(inr) FROM lines WHERE month = m.month - INTERVAL 1 MONTH), 0) AS BIGINT) AS previous_inr,
+       CAST(COALESCE(sum(r1) FILTER (q0 IS NULL), 0) AS BIGINT) AS gained_inr,
+       CAST(-COALESCE(sum(r0) FILTER (q1 IS NULL), 0) AS BIGINT) AS lost_inr,
+       CAST(COALESCE(sum((q1 - q0) * r0 / q0), 0) AS DOUBLE) AS volume_inr,
+       CAST(COALESCE(sum(r1 - q1 * r0 / q0), 0) AS DOUBLE) AS price_inr,
+       CAST(COALESCE((SELECT sum(inr) FROM lines WHERE month = m.month AND NOT sold), 0)
+            - COALESCE((SELECT sum(inr) FROM lines WHERE month = m.month - INTERVAL 1 MONTH AND NOT sold), 0) AS BIGINT)
+           AS returns_inr,
+       CAST((SELECT sum(inr) FROM lines WHERE month = m.month) AS BIGINT) AS current_inr
+FROM (SELECT DISTINCT month FROM lines) m LEFT JOIN (
+    SELECT COALESCE(a.month, CAST(b.month + INTERVAL 1 MONTH AS DATE)) AS month, a.q AS q1, a.r AS r1, b.q AS q0, b.r AS r0
+    FROM sales a FULL JOIN sales b ON a.product_id = b.product_id AND a.month = b.month + INTERVAL 1 MONTH) p
+    ON p.month = m.month
+GROUP BY m.month""", f"""
+lines AS (
+    SELECT {month_start('dt')} AS month, product_id, quantity, quantity > 0 AS sold, net_amount_inr AS inr
+    FROM priced_current WHERE dt IS NOT NULL AND product_id IS NOT NULL AND net_amount_inr IS NOT NULL
+), sales AS (
+    SELECT month, product_id, sum(quantity) AS q, sum(inr) AS r FROM lines WHERE sold GROUP BY month, product_id
+)""")

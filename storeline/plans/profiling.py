@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,13 +37,13 @@ def silver_of(spec: FeedSpec, feed: DataFrame) -> DataFrame:
     return builders[spec.name](b)
 
 
-def table_shape(feeds: dict[str, DataFrame]) -> DataFrame:
-    """Rows and columns of each feed as delivered, and rows of its silver table."""
+def table_shape(feeds: dict[str, DataFrame], columns: dict[str, int]) -> DataFrame:
+    """Rows of each feed, its ``columns`` as delivered, and rows of its silver table."""
     rows = []
     for name, df in feeds.items():
         silver_rows = silver_of(FEEDS[name], df).select(F.count(F.lit(1))).scalar()
         rows.append(df.select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"),
-                              F.lit(len(df.columns)).cast("int").alias("column_count"))
+                              F.lit(columns[name]).cast("int").alias("column_count"))
                     .withColumn("silver_row_count", silver_rows))
     return _union(rows)
 
@@ -105,19 +105,22 @@ def preview_rows(order_lines: DataFrame, n: int = 10) -> DataFrame:
     return order_lines.limit(n)
 
 
+def parsed_fields(feed: str) -> dict[str, Column]:
+    """The parsed value of every column of a feed that the cleaning rules parse."""
+    parsed = orders.parsed_order_fields()
+    return {
+        ORDER_LINE.name: {f: parsed[f] for f in orders.PARSED_FIELDS},
+        PRODUCT.name: {"weight_grams": numbers.parse_weight("weight_grams"),
+                       "length_cm": numbers.parse_decimal_comma("length_cm")},
+        CALENDAR.name: {"date": dates.parse_date("date", dates.CALENDAR_DATE_FORMAT)},
+    }.get(feed, {})
+
+
 def parse_failure_report(order_lines: DataFrame, products: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per parsed column: present values and those the cleaning rules cannot parse."""
-    parsed_orders = orders.parsed_order_fields()
-    checks = [
-        (ORDER_LINE.name, order_lines, {f: parsed_orders[f] for f in orders.PARSED_FIELDS}),
-        (PRODUCT.name, products, {
-            "weight_grams": numbers.parse_weight("weight_grams"),
-            "length_cm": numbers.parse_decimal_comma("length_cm")}),
-        (CALENDAR.name, calendar, {"date": dates.parse_date("date", dates.CALENDAR_DATE_FORMAT)}),
-    ]
     frames = []
-    for table, df, fields in checks:
-        aggs = []
+    for table, df in ((ORDER_LINE.name, order_lines), (PRODUCT.name, products), (CALENDAR.name, calendar)):
+        aggs, fields = [], parsed_fields(table)
         for col, parsed in fields.items():
             raw = F.col(col)
             aggs += [F.count(raw).alias(f"{col}__n"), F.count_if(raw.isNotNull() & parsed.isNull()).alias(f"{col}__f")]
@@ -130,6 +133,28 @@ def parse_failure_report(order_lines: DataFrame, products: DataFrame, calendar:
     return out.withColumn("failure_rate", F.try_divide(F.col("failures").cast("double"), F.col("non_null_inputs")))
 
 
+def text_format(value: str) -> Column:
+    """The shape of a text: '9' for each digit, 'A' for a run of upper-case letters, 'a' for one of others."""
+    shape = F.col(value)
+    for pattern, sign in ((r"\p{Lu}+", "A"), (r"[\p{Ll}\p{Lt}\p{Lm}\p{Lo}]+", "a"), ("[0-9]", "9")):
+        shape = F.regexp_replace(shape, pattern, sign)
+    return shape
+
+
+def raw_format_profile(df: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Rows and first and last file of every format in a feed's text columns, and how many of
+    these values the cleaning rules can't parse (NULL for columns they don't parse)."""
+    parsed, file = parsed_fields(spec.name), F.col(spec.lineage[0]).alias("file")
+    lost = {c: (F.col(c).isNotNull() & parsed[c].isNull()).cast("long") if c in parsed else F.lit(None).cast("long")
+            for c in spec.data_columns}
+    values = F.inline(F.array(*[
+        F.struct(F.lit(f.name).alias("column_name"), text_format(f.name).alias("format"), lost[f.name].alias("lost"))
+        for f in spec.data.fields if isinstance(f.dataType, T.StringType)]))
+    return df.select(file, values).groupBy(F.lit(spec.name).alias("feed"), "column_name", "format").agg(
+        F.count(F.lit(1)).alias("row_count"), F.min("file").alias("first_file"), F.max("file").alias("last_file"),
+        F.sum("lost").alias("lost_rows"))
+
+
 def feed_schema_check(spark: SparkSession, delivered: dict[str, list[T.StructType]]) -> DataFrame:
     """Declared against delivered columns of each feed (names match exactly), given the
     schemas of its files. Where files differ, a type other than the declared one is

@@ -94,30 +94,46 @@ def read_feed(spark: SparkSession, feed_dir: str, spec: FeedSpec) -> DataFrame:
 
 
 def read_feed_as_delivered(spark: SparkSession, feed_dir: str, spec: FeedSpec) -> DataFrame:
-    """Read a delivered Parquet feed with whatever schema its files carry (for checks)."""
-    return spark.read.parquet(feed_path(feed_dir, spec))
+    """Read a feed with whatever schema its files carry (for checks). CSV files carry only names."""
+    path = delivered_path(spark, feed_dir, spec)
+    if path == feed_path(feed_dir, spec):
+        return spark.read.parquet(path)
+    named = spark.read.csv(path, multiLine=True, **CSV_FORMAT).columns
+    lineage = dict(zip(spec.lineage, spec.lineage_types))
+    types = {f.name: f.dataType for f in spec.data.fields}
+    return read_csv_feed(spark, path, FeedSpec(spec.name, _schema(*[(n, types.get(n, S)) for n in named]),
+                                               tuple(lineage), tuple(lineage.values())))
 
 
 def delivered_schemas(spark: SparkSession, feed_dir: str, spec: FeedSpec) -> list[T.StructType]:
-    """The different schemas among a delivered feed's Parquet files; only footers are read."""
+    """The different schemas among a delivered feed's files; only headers or footers are read."""
+    if delivered_path(spark, feed_dir, spec) != feed_path(feed_dir, spec):
+        return [read_feed_as_delivered(spark, feed_dir, spec).schema]
     files = [unquote(f) for f in read_feed_as_delivered(spark, feed_dir, spec).inputFiles()]
     with ThreadPoolExecutor(16) as pool:
         schemas = pool.map(lambda f: spark.read.parquet(f).schema, files)
         return list({s.json(): s for s in schemas}.values())
 
 
-def read_csv_feed(spark: SparkSession, glob: str, spec: FeedSpec, lineage_path: bool = False) -> DataFrame:
+# How delivered CSV files are written: a header row, quotes doubled inside a value, outer spaces kept.
+CSV_FORMAT = {"header": True, "mode": "PERMISSIVE", "escape": '"', "ignoreLeadingWhiteSpace": False,
+              "ignoreTrailingWhiteSpace": False}
+
+
+def read_csv_feed(spark: SparkSession, glob: str, spec: FeedSpec, lineage_path: bool = False,
+                  line_breaks: bool = True) -> DataFrame:
     """Read a folder of CSV files with a header and the feed's declared data schema.
 
     Columns bind by position; malformed fields become NULL (permissive mode). An empty
     field is NULL and a quoted empty field is empty text; quotes inside a value are
-    doubled, and values may hold line breaks.
+    doubled. Values may hold line breaks; then each file is read by one task, so have
+    files of at most about 1 GB delivered, or set ``line_breaks`` to False for a feed
+    without them, whose files are then split.
     The lineage column is the base name of each row's file (its full path with
     ``lineage_path``) and, for order lines, ``landed_at`` is the file's
     modification time.
     """
-    df = spark.read.csv(glob, schema=spec.data, header=True, mode="PERMISSIVE", escape='"', multiLine=True,
-                        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    df = spark.read.csv(glob, schema=spec.data, multiLine=line_breaks, **CSV_FORMAT)
     source = "_metadata.file_path" if lineage_path else "_metadata.file_name"
     lineage = {spec.lineage[0]: F.col(source)}
     if "landed_at" in spec.lineage:

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from storeline.functions.pricing import price_columns
 from storeline.operators.dedup import first_by_key, latest_by_key
 from storeline.plans.orders import LINE_KEY, RAW_ORDER_COLUMNS, current_order_lines, latest_lines, parsed_order_fields
-from storeline.sources.feeds import ORDER_LINE
+from storeline.sources.feeds import CSV_FORMAT, ORDER_LINE
 
 DEDUP_COLUMNS = RAW_ORDER_COLUMNS + ["source_file", "landed_at"]
 
@@ -44,8 +44,7 @@ def landing_stream(spark: SparkSession, landing_dir: str, fmt: str = "parquet",
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":
-        raw = reader.schema(ORDER_LINE.data).option("header", True) \
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(landing_dir)
+        raw = reader.schema(ORDER_LINE.data).options(multiLine=True, **CSV_FORMAT).csv(landing_dir)
         return raw.withColumns({"landing_file": F.col("_metadata.file_name"),
                                 "landed_at": F.col("_metadata.file_modification_time")})
     return reader.schema(ORDER_LINE.schema).format(fmt).load(landing_dir)

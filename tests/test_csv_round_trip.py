@@ -8,6 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from storeline import jobs
 from storeline.plans import dimensions as dims
 from storeline.plans import orders
 from storeline.plans.bronze import bronze_table
@@ -69,3 +70,17 @@ def test_csv_landing_files_stream_into_bronze(spark):
     rows = stream.read_table(spark, os.path.join(base, "bronze")).orderBy("order_id").collect()
     assert [r.source_file for r in rows] == ["order_items_20250101_10_p00.csv", "order_items_20250101_11_p00.csv"]
     assert rows[0].unit_price_currency == " usd " and rows[1].quantity == "Two"
+
+
+def test_checks_read_csv_folders_and_loads_keep_the_path(spark, tmp_path):
+    for spec in feeds.ALL_FEEDS:
+        df = feeds.read_feed(spark, data_dir("odd"), spec).drop(*spec.lineage)
+        write_csv(df.withColumnRenamed("phone", "telephone"), str(tmp_path / spec.name))
+    shapes = {r.table_name: tuple(r)[1:] for r in jobs.table_shape(spark, str(tmp_path)).collect()}
+    assert {n: s[0] for n, s in shapes.items()} == \
+        {s.name: feeds.read_feed(spark, data_dir("odd"), s).count() for s in feeds.ALL_FEEDS}
+    wrong = {r.column_name for r in jobs.feed_schema_check(spark, str(tmp_path)).collect() if not r.ok}
+    assert wrong == {"phone", "telephone"}
+    jobs.csv_feed_load(spark, str(tmp_path))
+    paths = spark.table("bronze.brands").select("source_file").distinct().collect()
+    assert len(paths) == 1 and paths[0][0].startswith("file:") and "/brand_feed/" in paths[0][0]

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import unicodedata
 from collections import Counter
 from itertools import combinations, permutations
 
@@ -122,3 +123,31 @@ def test_planted_days_stand_out_and_few_others(spark):
     assert len(rows) == 730 and {r.channel for r in rows} == {"web", None}
     found = {(r.channel, (r.dt - day(0)).days) for r in rows if r.is_anomaly}
     assert set(planted) <= found and len(found) <= 8
+
+
+def shape(text):
+    """A text's format, character by character."""
+    out = ""
+    for c in text or "":
+        sign = "9" if c in "0123456789" else "A" if unicodedata.category(c) == "Lu" else "a" if c.isalpha() else c
+        if sign not in "Aa" or not out.endswith(sign):
+            out += sign
+    return None if text is None else out
+
+
+def test_formats_equal_a_plain_count(spark):
+    folder = data_dir("odd")
+    got = {(r.feed, r.column_name, r.format): tuple(r)[3:] for r in jobs.raw_format_profile(spark, folder).collect()}
+    failures = {(r.table_name, r.column_name): r.failures for r in jobs.parse_failure_report(spark, folder).collect()}
+    want = {}
+    for spec in feeds.ALL_FEEDS:
+        names = [f.name for f in spec.data.fields if f.dataType.simpleString() == "string"]
+        for *values, file in feeds.read_feed(spark, folder, spec).select(*names, spec.lineage[0]).collect():
+            for name, value in zip(names, values):
+                want.setdefault((spec.name, name, shape(value)), []).append(file)
+    assert {k: v[:3] for k, v in got.items()} == {k: (len(f), min(f), max(f)) for k, f in want.items()}
+    lost = Counter()
+    for (feed, column, _), v in got.items():
+        if v[3] is not None:
+            lost[feed, column] += v[3]
+    assert dict(lost) == failures

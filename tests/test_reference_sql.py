@@ -69,6 +69,7 @@ CASES = {
     "full_refresh": (jobs.full_refresh, profiling_sql.FULL_REFRESH),
     "repurchase_curves": (jobs.repurchase_curves, behaviour_sql.REPURCHASE_CURVES),
     "price_response": (jobs.price_response, behaviour_sql.PRICE_RESPONSE),
+    "revenue_bridge": (jobs.revenue_bridge, behaviour_sql.REVENUE_BRIDGE),
     "brand_code_repair": (jobs.brand_code_repair, behaviour_sql.BRAND_CODE_REPAIR),
     "sales_anomalies": (lambda *where: jobs.sales_anomalies(*where).drop("is_anomaly"),
                         behaviour_sql.SALES_ANOMALY_SCORES),
