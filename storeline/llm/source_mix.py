@@ -21,11 +21,13 @@ def uniform(seed: int, *columns: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / F.lit(float(1 << 53))
 
 
-def poisson_cdf(rate: float) -> list[float]:
-    """P(count <= k) for k = 0, 1, ... until the next term no longer changes it.
+def poisson_cdf(rate: float) -> tuple[int, list[float]]:
+    """The first count k that a uniform number of 53 bits can reach, and P(count <= k) from there
+    until the next term no longer changes it: some ten standard deviations on each side of the rate.
 
     Terms are taken from their logarithm, so large rates don't underflow."""
-    out, total, k = [], 0.0, 0
+    out, total, first = [], 0.0, max(0, int(rate - 10 * math.sqrt(rate)) - 10)
+    k = first
     while k <= rate or total < 1.0:
         term = math.exp(k * math.log(rate) - rate - math.lgamma(k + 1)) if rate > 0 else float(k == 0)
         if k > rate and total + term == total:
@@ -33,7 +35,7 @@ def poisson_cdf(rate: float) -> list[float]:
         total += term
         out.append(min(total, 1.0))
         k += 1
-    return out
+    return first, out
 
 
 def source_rates(docs: DataFrame, weights: dict[str, float] | None = None, smoothing: float = 0.5,
@@ -76,8 +78,8 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, smooth
     the rates are repeated ``salts`` times, so that no source meets in one task. An
     empty table gives no rows.
     """
-    cdf = F.udf(poisson_cdf, "array<double>", useArrow=False)
-    rates = materialize(source_rates(docs, weights, smoothing, source_col, size_col).select("source", cdf("rate").alias("cdf")))
+    cdf = F.udf(poisson_cdf, "first int, cdf array<double>", useArrow=False)
+    rates = materialize(source_rates(docs, weights, smoothing, source_col, size_col).select("source", cdf("rate").alias("drawn")))
     # The document travels as one value, so its columns can't clash with those added here.
     keyed = docs.select(F.struct("*").alias("doc"), F.col(source_col).alias("of"), F.col(id_col).alias("id"),
                         F.when(F.col(id_col).isNull(), F.xxhash64(F.to_json(F.struct("*")))).alias("content")) \
@@ -90,7 +92,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, smooth
         own_salt = F.pmod(F.xxhash64(F.lit("salt"), "id", "content"), F.lit(salts)).cast("int")
         drawn = keyed.withColumn("own_salt", own_salt).join(salted, same & (F.col("own_salt") == F.col("salt")))
     # The count is how many values of the distribution function lie at or below u.
-    count = F.size(F.filter("cdf", lambda p: p <= F.col("u")))
+    count = F.col("drawn.first") + F.size(F.filter("drawn.cdf", lambda p: p <= F.col("u")))
     copies = drawn.withColumn("n", count).where("n > 0") \
         .select("doc", "id", "content", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("copy")) \
         .select("doc", "copy", F.xxhash64(F.lit(seed + 1), "id", "content", "copy").alias("place"))
