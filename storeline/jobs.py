@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from storeline import session
 from storeline.plans import bronze as bronze_plan
-from storeline.plans import behaviour, changes, codes, copurchase, customers, erasure, modelling, orders, profiling, quality, sales
+from storeline.plans import behaviour, changes, codes, copurchase, customers, erasure, modelling, orders, profiling, quality, refreshes, sales, star
 from storeline.plans import dimensions as dims
 from storeline.sources import feeds
 from storeline.sources.merged import MergedTable, Source
@@ -624,6 +624,69 @@ def raw_format_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
         profiling.raw_format_profile(_feed(spark, feed_dir, spec), spec) for spec in feeds.ALL_FEEDS])
 
 
+# ---------------------------------------------------------------- refreshing and taking back deliveries
+
+def _own_store(spark: SparkSession, purpose: str) -> TableStore:
+    """A new warehouse folder below the session's, for jobs whose changes other jobs shouldn't see."""
+    return TableStore(spark, f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
+
+
+def refreshed_order_lines(spark: SparkSession, feed_dir: str, store: TableStore | None = None,
+                          batches: int | None = None) -> MergedTable:
+    """gold.order_lines_refreshed: priced current lines, and in its log what every quarter's run changed,
+    from which ``refreshes.daily_sales`` adds up daily sales."""
+    source = _source(spark, feed_dir, feeds.ORDER_LINE)
+    runs = Source(refreshes.by_quarter(source.rows), ("run_start", "delivery"), source.path)
+    table = MergedTable(store or TableStore(spark), "gold.order_lines_refreshed", ["order_id"], runs)
+    return table.catch_up(refreshes.run_lines, refreshes.merge_run, batches=batches, batch_by="run_start")
+
+
+def incremental_gold_refresh(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Bring current lines and daily sales up to date, one quarter of landed files after another, and
+    report what every run changed."""
+    return refreshes.run_report(refreshed_order_lines(spark, feed_dir).read_log())
+
+
+def delivered_order_lines(spark: SparkSession, feed_dir: str, store: TableStore | None = None) -> MergedTable:
+    """bronze.order_line_deliveries: all raw order lines, stored by landing file so that one can be taken back."""
+    table = MergedTable(store or TableStore(spark), "bronze.order_line_deliveries", ["landing_file"],
+                        _source(spark, feed_dir, feeds.ORDER_LINE))
+    return table.catch_up(lambda batch: batch, lambda old, batch: (old.unionByName(batch) if old else batch, None))
+
+
+def withdraw_landing_files(spark: SparkSession, feed_dir: str, files: list[str] | None = None,
+                           store: TableStore | None = None) -> DataFrame:
+    """Take back order lines that landed in error and restore the lines they had replaced.
+
+    ``files`` names the landing files; by default all with rows that landed on a Sunday. Without ``store``
+    this is a trial in a warehouse of its own, so that no other job loses lines."""
+    store = store or _own_store(spark, "withdrawal")
+    delivered = delivered_order_lines(spark, feed_dir, store)
+    current = order_lines_current(spark, feed_dir, store)
+    if files is None:
+        names = delivered.read().where(F.dayofweek("landed_at") == 1)
+    else:
+        names = spark.createDataFrame([(f,) for f in files], "landing_file string")
+    return refreshes.withdraw_files(delivered, current, names)
+
+
+def gold_star_schema(spark: SparkSession, feed_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Publish sales as a star: gold.star_customers (one member per version), gold.star_products,
+    gold.star_days and gold.star_sales, which is returned. Members keep their keys from run to run."""
+    store = store or TableStore(spark)
+
+    def members(table: str, found: DataFrame, natural: list[str], key: str) -> DataFrame:
+        published = store.read(table) if store.versions(table) else None
+        return store.write(star.with_unknown(star.keyed_members(found, natural, key, published), key), table)
+
+    customers = members("gold.star_customers", changes.customer_regions(_all_customer_files(spark, feed_dir)),
+                        ["customer_id", "version"], "customer_key")
+    products = members("gold.star_products", _latest_products(spark, feed_dir), ["product_id"], "product_key")
+    days = store.write(star.star_days(dims.silver_calendar(_bronze(spark, feed_dir, feeds.CALENDAR))), "gold.star_days")
+    lines = orders.priced_lines(order_lines_current(spark, feed_dir, store).read())
+    return store.write(star.star_sales(lines, customers, products, days), "gold.star_sales")
+
+
 # ---------------------------------------------------------------- erasing customers
 
 def customer_erasure(spark: SparkSession, feed_dir: str, ids: DataFrame | None = None,
@@ -636,7 +699,7 @@ def customer_erasure(spark: SparkSession, feed_dir: str, ids: DataFrame | None =
     listed = ids if ids is not None else feed.where(F.col("customer_id").endswith("7"))
     listed = session.materialize(listed.select("customer_id").where("customer_id IS NOT NULL").distinct())
     if store is None:
-        store = TableStore(spark, f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/erasure-{uuid.uuid4().hex}")
+        store = _own_store(spark, "erasure")
         build_customer_tables(spark, feed_dir, store)
     return erasure.erase_customers([
         *[erasure.plain_table(store, name, table, about) for name, table, about in (

@@ -16,7 +16,7 @@ one-row-per-key aggregations and the per-order aggregation.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 from operator import or_
@@ -151,14 +151,17 @@ def cleaned_fields(fields: Sequence[str]) -> list[Column]:
     return [parsed.get(f, F.col(f)).alias(f) for f in fields]
 
 
-def current_order_lines(feed: DataFrame, fields: Sequence[str] = LINE_VALUES) -> DataFrame:
-    """Current state of every order line: its key, the chosen ``fields``, and the file
-    and time it arrived in. Fields are parsed after the latest delivery is found."""
+def current_order_lines(feed: DataFrame, fields: Sequence[str] = LINE_VALUES,
+                        totals: Mapping[str, Column] | None = None) -> DataFrame:
+    """Current state of every order line: its key, the chosen ``fields``, the file and time
+    it arrived in, and named ``totals`` over all its deliveries. Fields are parsed after
+    the latest delivery is found."""
     fields = [f for f in LINE_VALUES if f in fields]
     latest = keyed_lines(feed, fields).groupBy(*LINE_KEY).agg(
-        F.max(F.struct("landed_at", "landing_file", "row_digest", *fields)).alias("latest"))
-    return latest.select(*LINE_KEY, "latest.*").select(
-        *LINE_KEY, *cleaned_fields(fields), F.col("landing_file").alias("source_file"), "landed_at")
+        F.max(F.struct("landed_at", "landing_file", "row_digest", *fields)).alias("latest"),
+        *[total.alias(name) for name, total in (totals or {}).items()])
+    return latest.select(*LINE_KEY, "latest.*", *(totals or {})).select(
+        *LINE_KEY, *cleaned_fields(fields), F.col("landing_file").alias("source_file"), "landed_at", *(totals or {}))
 
 
 def merge_order_lines(current: DataFrame | None, batch: DataFrame) -> tuple[DataFrame, None]:

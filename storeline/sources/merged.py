@@ -144,9 +144,9 @@ class MergedTable:
         return not before.join(self.source.stored(), before.columns, "left_anti").isEmpty()
 
     def catch_up(self, prepare: Callable[[DataFrame], DataFrame], merge: Merge, batch_files: int | None = None,
-                 batches: int | None = None) -> MergedTable:
-        """Apply the feed's files that the table hasn't seen, in order: all at once, or
-        ``batch_files`` at a time and at most ``batches`` times. ``prepare`` gives a batch's rows
+                 batches: int | None = None, batch_by: str | None = None) -> MergedTable:
+        """Apply the feed's files that the table hasn't seen, in order: all at once, ``batch_files``
+        at a time or those alike in the column ``batch_by``, and at most ``batches`` times. ``prepare`` gives a batch's rows
         their key columns. Without new files nothing is read or written."""
         stamp, order = self.source.stamp(), list(self.source.file_order)
         state = self.state()
@@ -154,7 +154,7 @@ class MergedTable:
             state = None
         while not (state and state["stamp"] == stamp) and batches != 0:
             files, batch, done = self.source.rows.select(*order).distinct(), self.source.rows, True
-            if state or batch_files:
+            if state or batch_files or batch_by:
                 if state:
                     seen = self._load(state["files_schema"], [state["files"]])
                     files = files.join(seen, self.source.file_col, "left_anti").select(*order)
@@ -162,6 +162,9 @@ class MergedTable:
                 left = files.count()
                 if batch_files and left > batch_files:
                     files, done = materialize(files.orderBy(*order).limit(batch_files)), False
+                if batch_by and left:
+                    files = materialize(files.where(F.col(batch_by).eqNullSafe(files.agg(F.min(batch_by)).first()[0])))
+                    done = files.count() == left
                 batch = batch.join(files.select(self.source.file_col), self.source.file_col, "left_semi")
                 if state and not left:
                     self._commit(state | {"stamp": stamp})
