@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
@@ -46,6 +47,12 @@ def test_runs_report_what_they_change(spark, folder, tmp_path):
     assert jobs.refreshed_order_lines(spark, folder, store).state() == state
 
 
+def test_runs_due_together_write_the_table_once(spark, folder, tmp_path):
+    table = jobs.refreshed_order_lines(spark, folder, TableStore(spark, str(tmp_path / "store")))
+    assert refreshes.run_report(table.read_log()).count() == 3
+    assert len(list(Path(table.root).glob("rows-*"))) == 1
+
+
 @pytest.mark.parametrize("name", ["odd", "sf0.001"])
 def test_runs_end_in_current_lines_and_daily_sales(spark, tmp_path, name):
     table = jobs.refreshed_order_lines(spark, data_dir(name), TableStore(spark, str(tmp_path)))
