@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,3 +85,17 @@ def test_replaced_feed_is_read_anew(spark, folder, tmp_path):
     assert jobs.order_line_changes(spark, path, store).read_log().count() > 1
     lines.where("order_id IS NOT NULL").limit(1).write.mode("overwrite").parquet(f"{path}/order_line_feed.parquet")
     assert jobs.order_line_changes(spark, path, store).read_log().count() == 1
+
+
+def test_many_rows_of_a_bucket_are_shared_out(spark, folder, tmp_path):
+    source = jobs.customers_current(spark, folder, TableStore(spark, str(tmp_path / "feed"))).source
+    table = MergedTable(TableStore(spark, str(tmp_path)), "silver.numbers", ["id"], source)
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "200k")
+    try:
+        written, buckets = table._write_buckets(spark.range(0, 400_000, 1, 8), 1)
+    finally:
+        spark.conf.set(size, before)
+    files = list(Path(table.root, written, "bucket=0").glob("*.parquet"))
+    assert buckets == {0} and len(files) > 2 and spark.read.parquet(*map(str, files)).count() == 400_000
