@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
-from storeline import jobs
+from storeline import jobs, session
 from storeline.plans import changes, orders
 from storeline.sources import feeds
+from tests.conftest import data_dir
 
 DAY = dt.date
 
@@ -113,6 +115,17 @@ def test_lines_are_published_only_when_every_rule_passes(spark, shop):
     assert [r.order_id for r in published.read("gold.order_lines_published").collect()] == ["OD1"]
 
 
+def test_checked_lines_take_no_more_room_than_published_ones(spark, tmp_path):
+    def size(folder):
+        return sum(f.stat().st_size for f in Path(folder.removeprefix("file:")).rglob("*") if f.is_file())
+
+    jobs.order_lines_current(spark, data_dir("sf0.01"))
+    before = size(session.checkpoint_dir(spark))
+    lines = jobs.publish_quality_gate(spark, data_dir("sf0.01"), max_rate=1.0)
+    assert all(r.passed for r in lines.collect())
+    assert size(session.checkpoint_dir(spark)) - before < 1.5 * size(jobs.TableStore(spark).versions("gold.order_lines_published")[-1])
+
+
 def test_sql_builds_a_table_and_leaves_no_names(spark, shop):
     folder, _ = shop
     want = [("BR1", "Abe", 2, 1, 1), (None, None, 1, 0, 0)]
