@@ -3,8 +3,12 @@ of a feed determine others."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import permutations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,26 +71,82 @@ def brand_code_repair(products: DataFrame, brands: DataFrame, max_distance: int
         F.when(F.col("best.candidates") == 1, F.col("best.named")).alias("suggested_code"))
 
 
-def column_dependencies(feed: DataFrame, name: str, columns: list[str]) -> DataFrame:
+# Columns with at most this many different values are counted without moving their rows.
+FEW_VALUES = 5000
+
+
+def kept_rows(key: int, others: list[int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function of all rows with some values of column ``key``, which come first, and the values of the
+    ``others``. It gives how many rows beyond one per value a rule keeps: their sum if the key
+    determines another column, and for each value of the other if that determines the key."""
+    def last_of_each(values: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        order = np.lexsort((n, values))
+        values, n = values[order], n[order]
+        last = np.append(values[1:] != values[:-1], True)[:len(values)]
+        return values[last], n[last]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [[c.to_numpy() for c in b.columns] for b in batches if b.num_rows]
+        if not held:
+            return
+        keys, *rest = (np.concatenate(c) for c in zip(*held))
+        found = [(key, key, [None], [len(np.unique(keys))])]
+        for j, values in zip(others, rest):
+            _, first, n = np.unique(keys * np.int64(0x9E3779B97F4A7C1) + values, return_index=True, return_counts=True)
+            first, n = first[n > 1], n[n > 1] - 1
+            found.append((key, j, [None], [last_of_each(keys[first], n)[1].sum()]))
+            found.append((j, key, *last_of_each(values[first], n)))
+        for i, j, values, n in found:
+            yield pa.RecordBatch.from_pydict({
+                "i": pa.array([i] * len(n), pa.int32()), "j": pa.array([j] * len(n), pa.int32()),
+                "value": pa.array(values, pa.int64()), "n": pa.array(n, pa.int64())})
+
+    return count
+
+
+def column_dependencies(feed: DataFrame, name: str, columns: list[str], few: int = FEW_VALUES,
+                        block_rows: int = 250_000) -> DataFrame:
     """For every ordered pair of a feed's columns, the fewest rows to remove so that the first
-    determines the second. Rows are counted once per pair of columns and pair of values; values
-    are compared by 64-bit hashes."""
+    determines the second. Values are compared by 64-bit hashes.
+
+    Each pair of columns is counted once, by the values of the one that has more of them. Rows are
+    dealt into blocks by these values; only values in over a hundredth of the rows and columns with at most
+    ``few`` values are counted where the rows lie. A rule keeps one row per value and further rows only
+    where two values stand together again, so little else is passed on."""
+    numbers = range(len(columns))
     hashed = feed.select(*[F.when(F.col(c).isNull(), F.lit(0)).otherwise(F.xxhash64(c)).alias(f"h{i}")
                            for i, c in enumerate(columns)])
-    numbers = range(len(columns))
-    both = hashed.select(F.inline(F.array(*[
-        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(f"h{i}").alias("a"), F.col(f"h{j}").alias("b"))
-        for i in numbers for j in numbers if i < j]))).groupBy("i", "j", "a", "b").agg(F.count(F.lit(1)).alias("n"))
-    sides = F.array(F.struct(F.col("i").alias("i"), F.col("j").alias("j"), F.col("a").alias("value"), "n"),
-                    F.struct(F.col("j").alias("i"), F.col("i").alias("j"), F.col("b").alias("value"), "n"))
-    found = both.select(F.inline(sides)).groupBy("i", "j", "value") \
-        .agg(F.sum("n").alias("n"), F.max("n").alias("kept")).groupBy("i", "j") \
-        .agg(F.count(F.lit(1)).alias("values"), F.sum("n").alias("n"), F.sum("kept").alias("kept"))
-    pairs = feed.sparkSession.createDataFrame(
-        [(i, j, columns[i], columns[j]) for i, j in permutations(numbers, 2)],
-        "i int, j int, determinant string, dependent string")
-    broken = F.coalesce(F.col("n") - F.col("kept"), F.lit(0))
-    return pairs.join(found, ["i", "j"], "left").select(
-        F.lit(name).alias("feed"), "determinant", "dependent",
-        F.coalesce("values", F.lit(0)).alias("determinant_values"), broken.alias("breaking_rows"),
-        (broken / F.col("n")).alias("error_rate"))
+    total, *known = hashed.agg(F.count(F.lit(1)), *[F.approx_count_distinct(f"h{i}") for i in numbers],
+                               *[F.expr(f"approx_top_k(h{i}, 200)") for i in numbers]).first()
+    sizes, tops = known[:len(columns)], known[len(columns):]
+    ranked = sorted(numbers, key=lambda i: -sizes[i])
+    here, parts = [], []
+    for at, i in enumerate(ranked):
+        own, others = F.col(f"h{i}"), ranked[at + 1:]
+        pairs = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), own.alias("a"),
+                                   (F.lit(0).cast("long") if i == j else F.col(f"h{j}")).alias("b")) for j in (i, *others)])
+        if sizes[i] <= few:
+            here.append(pairs)
+            continue
+        common = own.isin([r["item"] for r in tops[i] if r["count"] * 100 > total])
+        here.append(F.when(common, pairs).otherwise(F.slice(pairs, 1, 0)))
+        parts.append(hashed.where(~common).select(own, *[f"h{j}" for j in others])
+                     .repartition(-(-total // block_rows), own)
+                     .mapInArrow(kept_rows(i, others), "i int, j int, value long, n long"))
+    same = F.col("i") == F.col("j")
+    counted = hashed.select(F.inline(F.concat(*here))).groupBy("i", "j", "a", "b").agg(F.count(F.lit(1)).alias("n")) \
+        .where(same | (F.col("n") > 1))
+    more = F.when(same, 1).otherwise(F.col("n") - 1).alias("n")
+    sides = F.array(F.struct("i", "j", F.col("a").alias("value"), more),
+                    F.struct(F.col("j").alias("i"), F.col("i").alias("j"), F.col("b").alias("value"), more))
+    parts.append(counted.select(F.inline(F.when(same, F.slice(sides, 1, 1)).otherwise(sides))))
+    kept = {(r["i"], r["j"]): r["n"] for r in reduce(DataFrame.unionByName, parts).groupBy("i", "j", "value")
+            .agg(F.when(F.col("value").isNull(), F.sum("n")).otherwise(F.max("n")).alias("n"))
+            .groupBy("i", "j").agg(F.sum("n").alias("n")).collect()}
+    rows = []
+    for i, j in permutations(numbers, 2):
+        values = kept.get((i, i), 0)
+        broken = total - values - kept.get((i, j), 0)
+        rows.append((name, columns[i], columns[j], values, broken, broken / total if total else None))
+    return feed.sparkSession.createDataFrame(rows, "feed string, determinant string, dependent string, "
+                                                   "determinant_values long, breaking_rows long, error_rate double")

@@ -10,6 +10,8 @@ import unicodedata
 from collections import Counter
 from itertools import combinations, permutations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from storeline import jobs
@@ -55,6 +57,26 @@ def test_dependencies_equal_brute_force(spark):
     assert [tuple(r) for r in empty] == [("none", "a", "b", 0, 0, None), ("none", "b", "a", 0, 0, None)]
 
 
+@pytest.mark.parametrize("few, block_rows", [(0, 100), (20, 1000), (5000, 1000)])
+def test_dependencies_dealt_by_value_equal_brute_force(spark, few, block_rows):
+    rng = random.Random(few)
+    rows = [(i // 2, rng.choice([None, 1, rng.randrange(400)]), rng.randrange(150), rng.randrange(3)) for i in range(3000)]
+    feed = spark.createDataFrame(rows, "a int, b int, c int, d int")
+    got = codes.column_dependencies(feed, "made up", [*"abcd"], few, block_rows).collect()
+    for r, (i, j) in zip(got, permutations(range(4), 2), strict=True):
+        most = {}
+        for (value, _), n in Counter((x[i], x[j]) for x in rows).items():
+            most[value] = max(most.get(value, 0), n)
+        assert (r.determinant, r.dependent) == ("abcd"[i], "abcd"[j])
+        assert (r.determinant_values, r.breaking_rows) == (len(most), len(rows) - sum(most.values()))
+
+
+def test_values_that_stand_together_once_are_not_passed_on():
+    values = np.arange(1000, dtype="int64")
+    out = pa.Table.from_batches(codes.kept_rows(0, [1])(iter([pa.RecordBatch.from_arrays([pa.array(values)] * 2, ["a", "b"])])))
+    assert out.num_rows <= 2
+
+
 def edits(a, b):
     """Edit distance by the usual table."""
     row = list(range(len(b) + 1))
