@@ -7,6 +7,7 @@ data lives and only the (small) report reaches the caller.
 from __future__ import annotations
 
 from functools import reduce
+from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,6 +134,12 @@ def parse_failure_report(order_lines: DataFrame, products: DataFrame, calendar:
     return out.withColumn("failure_rate", F.try_divide(F.col("failures").cast("double"), F.col("non_null_inputs")))
 
 
+def plain_letters(value: str) -> Column:
+    """A text with all ASCII digits, capitals and small letters written as '9', 'A' and 'a'. It has the
+    same format, and far fewer texts remain."""
+    return F.translate(value, digits + ascii_uppercase + ascii_lowercase, "9" * 10 + "A" * 26 + "a" * 26)
+
+
 def text_format(value: str) -> Column:
     """The shape of a text: '9' for each digit, 'A' for a run of upper-case letters, 'a' for one of others."""
     shape = F.col(value)
@@ -148,10 +155,12 @@ def raw_format_profile(df: DataFrame, spec: FeedSpec) -> DataFrame:
     lost = {c: (F.col(c).isNotNull() & parsed[c].isNull()).cast("long") if c in parsed else F.lit(None).cast("long")
             for c in spec.data_columns}
     values = F.inline(F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), text_format(f.name).alias("format"), lost[f.name].alias("lost"))
+        F.struct(F.lit(f.name).alias("column_name"), plain_letters(f.name).alias("plain"), lost[f.name].alias("lost"))
         for f in spec.data.fields if isinstance(f.dataType, T.StringType)]))
-    return df.select(file, values).groupBy(F.lit(spec.name).alias("feed"), "column_name", "format").agg(
-        F.count(F.lit(1)).alias("row_count"), F.min("file").alias("first_file"), F.max("file").alias("last_file"),
+    plain = df.select(file, values).groupBy("column_name", "plain").agg(
+        F.count(F.lit(1)).alias("n"), F.min("file").alias("first"), F.max("file").alias("last"), F.sum("lost").alias("lost"))
+    return plain.groupBy(F.lit(spec.name).alias("feed"), "column_name", text_format("plain").alias("format")).agg(
+        F.sum("n").alias("row_count"), F.min("first").alias("first_file"), F.max("last").alias("last_file"),
         F.sum("lost").alias("lost_rows"))
 
 

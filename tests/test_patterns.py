@@ -15,7 +15,7 @@ import pyarrow as pa
 import pytest
 
 from storeline import jobs
-from storeline.plans import behaviour, codes, copurchase
+from storeline.plans import behaviour, codes, copurchase, profiling
 from storeline.sources import feeds
 from tests.conftest import data_dir
 
@@ -77,6 +77,13 @@ def test_values_that_stand_together_once_are_not_passed_on():
     assert out.num_rows <= 2
 
 
+def test_formats_are_worked_out_on_few_texts(spark):
+    texts = ["2024-03-05", "1999-12-31", "SAVE10", "BOOK25", "ÉTÉ20", "Étés20", "éTé 1", "", None]
+    plain = spark.createDataFrame([(t,) for t in texts], "t string").select("t", profiling.plain_letters("t").alias("p"))
+    assert plain.select("p").distinct().count() == 7
+    assert plain.where(~profiling.text_format("t").eqNullSafe(profiling.text_format("p"))).count() == 0
+
+
 def edits(a, b):
     """Edit distance by the usual table."""
     row = list(range(len(b) + 1))
