@@ -10,6 +10,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -175,6 +176,26 @@ def test_recommendations_sum_over_all_rules(spark):
     assert {r.product_id: r.score for r in recs} == {f"p{i:03d}": pytest.approx(1 / (151 + 5)) for i in range(150)}
 
 
+def test_recommendations_do_not_depend_on_blocks(spark):
+    # Made-up orders: 40 customers with three orders each, drawn from 15 products.
+    rng = random.Random(3)
+    rows = [(f"c{c}", f"o{c}-{o}", f"p{rng.randrange(15):02d}") for c in range(40) for o in range(3) for _ in range(3)]
+    df = spark.createDataFrame(rows, "customer_id string, order_id string, product_id string")
+    whole = sorted(modelling.product_recommendations(df).collect())
+    assert whole == sorted(modelling.product_recommendations(df, block_rules=20, block_purchases=50).collect())
+
+
+def test_a_block_scores_packed_purchases():
+    # One row per customer and one per product, however many purchases and rules there are.
+    customers = pd.DataFrame({"customer_id": ["x", "y"], "bought": [np.array([1, 2]), np.array([9])]})
+    offers = pd.DataFrame({
+        "product": [1, 3, 4], "named": [1, 2, 3], "sold": True,
+        "antecedents": [np.array([2]), np.array([1, 2, 9]), np.array([1])],
+        "confidences": [np.array([0.9]), np.array([0.25, 0.5, 0.1]), np.array([0.3])]})
+    best = modelling.best_of_block(10)(customers, offers)
+    assert best[["customer_id", "product", "score"]].values.tolist() == [["x", 3, 0.75], ["x", 4, 0.3], ["y", 3, 0.1]]
+
+
 def test_forecast_beats_flat_average_on_held_out_weeks(spark):
     # Made-up daily sales with a strong weekday pattern.
     start = dt.date(2024, 1, 1)
