@@ -14,9 +14,10 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
-from statistics import pstdev
+from functools import reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -52,6 +53,7 @@ def ordinary_words(text: str, base: list[tuple[str, int, int, str]], places: int
 # Character classes and how many characters each holds; any other character stands for itself.
 CLASSES = {"0": "0123456789", "a": "abcdef", "g": "ghijklmnopqrstuvwxyz", "A": "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
 CLASS_OF = {c: k for k, chars in CLASSES.items() for c in chars}
+END = "$"
 
 
 @dataclass
@@ -69,6 +71,15 @@ class Automaton:
     states: dict[int, State]
     threshold: float = 0.0
 
+    def steps(self, value: str) -> Iterator[tuple[int, str]]:
+        """The states that a value passes and the class it takes next; an unknown step stays where it is."""
+        at = 0
+        for c in value:
+            k = CLASS_OF.get(c, c)
+            yield at, k
+            at = self.states[at].next.get(k, at)
+        yield at, END
+
     def score(self, value: str) -> float:
         """Mean log2 likelihood per character, the end included. A step never seen
         in the labelled values counts as if it had been seen half a time."""
@@ -86,22 +97,35 @@ def _differ(f1: int, n1: int, f2: int, n2: int, alpha: float) -> bool:
     return abs(f1 / n1 - f2 / n2) > math.sqrt(0.5 * math.log(2 / alpha)) * (n1 ** -0.5 + n2 ** -0.5)
 
 
-def infer_automaton(values: list[str], alpha: float = 0.05) -> Automaton:
-    """Merge the compatible states of the values' prefix tree, shallow states first."""
-    states = {0: State()}
-    for v in values:
-        at = 0
-        for c in v:
-            k = CLASS_OF.get(c, c)
-            s = states[at]
-            s.visits += 1
-            s.counts[k] = s.counts.get(k, 0) + 1
-            if k not in s.next:
-                s.next[k] = len(states)
-                states[len(states)] = State()
-            at = s.next[k]
-        states[at].visits += 1
-        states[at].stops += 1
+def _below(node: int, k: str) -> int:
+    """The number of a prefix tree's node below another."""
+    return hash((node, ord(k)))
+
+
+def tree_steps(value: str) -> Iterator[tuple[int, str]]:
+    """The nodes of the prefix tree that a value passes and the class it takes next."""
+    at = 0
+    for c in value:
+        k = CLASS_OF.get(c, c)
+        yield at, k
+        at = _below(at, k)
+    yield at, END
+
+
+def _counted(steps: dict[str, int]) -> State:
+    return State(sum(steps.values()), steps.get(END, 0), {k: n for k, n in steps.items() if k != END})
+
+
+def infer_automaton(tree: dict[int, dict[str, int]], alpha: float = 0.05) -> Automaton:
+    """Merge the compatible states of a prefix tree, shallow states first. ``tree`` has the steps
+    counted at each node."""
+    states, nodes = {0: _counted(tree[0])}, [0]
+    for at, node in enumerate(nodes):  # grows on the way
+        for k in states[at].counts:
+            if _below(node, k) in tree:
+                states[at].next[k] = len(nodes)
+                states[len(nodes)] = _counted(tree[_below(node, k)])
+                nodes.append(_below(node, k))
 
     def compatible(a: int, b: int) -> bool:
         todo = [(a, b)]
@@ -145,20 +169,18 @@ def infer_automaton(values: list[str], alpha: float = 0.05) -> Automaton:
         else:
             settled.append(child)
             fringe += [(child, x) for x in sorted(states[child].next)]
-    out = Automaton(states)
-    # All but the strangest hundredth of the labelled values must pass, and few values leave more room.
-    scores = sorted(out.score(v) for v in values)
-    out.threshold = scores[len(scores) // 100] - pstdev(scores) / math.sqrt(len(scores))
-    return out
+    return Automaton(states)
 
 
 class WordModel:
     """How likely ordinary words make a value, by pairs of neighbouring characters."""
 
-    def __init__(self, words: list[str]):
-        self.pairs = Counter(p for w in words for p in zip("^" + w, w + "$"))
-        self.firsts = Counter(c for w in words for c in "^" + w)
-        self.lasts = Counter(c for w in words for c in w + "$")
+    def __init__(self, pairs: dict[str, int]):
+        self.pairs, self.firsts, self.lasts = Counter(), Counter(), Counter()
+        for (a, b), n in pairs.items():
+            self.pairs[a, b] += n
+            self.firsts[a] += n
+            self.lasts[b] += n
         self.total = sum(self.lasts.values()) + 7
 
     def score(self, value: str) -> float:
@@ -199,33 +221,82 @@ class Formats:
         return sorted(out, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def learn_formats(docs: DataFrame, text_col: str = "text", max_values: int = 500, max_words: int = 5000) -> Formats:
-    """Learn from the credentials that the fixed patterns find in ``docs`` and from some ordinary
-    words of every text. Each automaton is fitted on at most ``max_values`` distinct values, those
-    with the smallest hashes, and the words' model on the ``max_words`` most frequent ones."""
+def _count(values: DataFrame, things: Callable[[str, str], Iterable[tuple[int, str]]]) -> DataFrame:
+    """How often ``things`` finds each (node, step) in the values of a kind."""
     def scan(rows: Iterator[dict]) -> Iterator[dict]:
-        for r in rows:
-            base = base_spans(r["text"])
-            yield from ({"kind": kind, "value": value} for kind, _, _, value in base)
-            yield from ({"kind": "word", "value": w} for w in sorted(ordinary_words(r["text"], base)))
+        while some := list(islice(rows, 10_000)):
+            found = Counter((r["kind"], *thing) for r in some for thing in things(r["kind"], r["value"]))
+            yield from ({"kind": kind, "node": node, "step": step, "n": n} for (kind, node, step), n in found.items())
+
+    return map_rows(values, scan, "kind string, node long, step string, n long", size=5000) \
+        .groupBy("kind", "node", "step").agg(F.sum("n").alias("n"))
+
+
+def _by_node(counts: DataFrame) -> dict[str, dict[int, dict[str, int]]]:
+    out: dict[str, dict[int, dict[str, int]]] = {}
+    for r in counts.collect():
+        out.setdefault(r["kind"], {}).setdefault(r["node"], {})[r["step"]] = r["n"]
+    return out
+
+
+def learn_formats(docs: DataFrame, text_col: str = "text", detail: int = 500) -> Formats:
+    """Learn from all different credentials that the fixed patterns find in ``docs`` and from all
+    ordinary words that stand in more than one text.
+
+    Spark counts the prefix tree of every kind's values. Its nodes that at least one in ``detail`` values
+    passes become the automaton's states, which keeps it small however many values there are. Then all
+    values run through it to count its steps and to find the score that all but the strangest
+    hundredth of them reach."""
+    def scan(rows: Iterator[dict]) -> Iterator[dict]:
+        while some := list(islice(rows, 1000)):
+            found = Counter()
+            for r in some:
+                base = base_spans(r["text"])
+                found.update({(kind, value) for kind, _, _, value in base})
+                found.update(("word", w) for w in ordinary_words(r["text"], base))
+            yield from ({"kind": kind, "value": value, "n": n} for (kind, value), n in found.items())
 
     texts = docs.select(F.col(text_col).alias("text")).where("text IS NOT NULL")
-    found = materialize(map_rows(texts, scan, "kind string, value string", size=5000)
-                        .groupBy("kind", "value").count())
-
-    def values(kind: str, most: int, *first: Column) -> list[str]:
-        rows = found.where(F.col("kind") == kind).orderBy(*first, F.xxhash64("value"), "value").limit(most)
-        return [r["value"] for r in rows.collect()]
-
-    labelled = [v for v in (values(kind, max_values) for kind in BASE_KINDS) if v]
-    if not labelled:
-        return Formats([], WordModel([]), None)
-    chars = {c for vs in labelled for v in vs for c in v}
-    allowed = re.escape("".join(sorted({x for c in chars for x in CLASSES.get(CLASS_OF.get(c, c), c)})))
-    shortest = min(len(v) for vs in labelled for v in vs)
-    found = found.where("kind != 'word' OR count > 1")  # what stands in one text only may be a credential
-    return Formats([infer_automaton(vs) for vs in labelled], WordModel(values("word", max_words, F.desc("count"))),
-                   re.compile(f"[{allowed}]{{{shortest},}}"))
+    found = materialize(map_rows(texts, scan, "kind string, value string, n long", size=5000)
+                        .groupBy("kind", "value").agg(F.sum("n").alias("n")))
+    labelled = found.where("kind != 'word'")
+    sizes = {r["kind"]: r for r in labelled.groupBy("kind").agg(
+        F.count(F.lit(1)).alias("values"), F.min(F.length("value")).alias("shortest")).collect()}
+    if not sizes:
+        return Formats([], WordModel({}), None)
+
+    tree = materialize(_count(labelled, lambda kind, value: tree_steps(value)))
+    least = reduce(lambda rest, kind: F.when(F.col("kind") == kind, -(-sizes[kind]["values"] // detail)).otherwise(rest),
+                   sizes, F.lit(1))
+    kept = tree.groupBy("kind", "node").agg(F.sum("n").alias("visits")).where(F.col("visits") >= least)
+    trees = _by_node(tree.join(kept, ["kind", "node"], "left_semi"))
+    automata = {kind: infer_automaton(trees[kind]) for kind in BASE_KINDS if kind in sizes}
+    for kind, steps in _by_node(_count(labelled, lambda kind, value: automata[kind].steps(value))).items():
+        for at, counts in steps.items():
+            seen = _counted(counts)
+            seen.next = automata[kind].states[at].next
+            automata[kind].states[at] = seen
+
+    def rate(rows: Iterator[dict]) -> Iterator[dict]:
+        yield from ({"kind": r["kind"], "score": automata[r["kind"]].score(r["value"])} for r in rows)
+
+    def lowest(kind: str) -> Column:
+        n, score = sizes[kind]["values"], F.when(F.col("kind") == kind, F.col("score"))
+        # All but the strangest hundredth of the labelled values must pass, and few values leave more room.
+        return (F.percentile_approx(score, (n // 100 + 0.5) / n, 100_000) - F.stddev_pop(score) / math.sqrt(n)).alias(kind)
+
+    thresholds = map_rows(labelled, rate, "kind string, score double", size=5000) \
+        .agg(*[lowest(kind) for kind in automata]).first()
+    for kind, automaton in automata.items():
+        automaton.threshold = thresholds[kind]
+
+    # What stands in one text only may be a credential.
+    pairs = _by_node(_count(found.where("kind = 'word' AND n > 1"), lambda kind, word: (
+        (0, a + b) for a, b in zip("^" + word, word + END))))
+    classes = {k for a in automata.values() for state in a.states.values() for k in state.counts}
+    allowed = re.escape("".join(sorted({x for k in classes for x in CLASSES.get(k, k)})))
+    return Formats(list(automata.values()), WordModel(pairs["word"][0] if pairs else {}),
+                   re.compile(f"[{allowed}]{{{min(r['shortest'] for r in sizes.values())},}}"))
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -7,7 +7,7 @@ import string
 
 import pytest
 
-from storeline.llm.secret_scan import find_secrets, redact_secrets
+from storeline.llm.secret_scan import find_secrets, learn_formats, redact_secrets
 
 WORDS = """the committee has approved several documents concerning regional transport between neighbouring cities
 because passengers requested better connections during winter evenings and comfortable waiting rooms
@@ -37,3 +37,13 @@ def test_bare_credentials_are_found(spark, chars, size, labelled):
     assert sum(map(len, found[2 * labelled:-1])) <= 2
     redacted = {r.doc_id: r.text for r in redact_secrets(docs).collect()}
     assert sum(v in redacted[labelled + i] for i, v in enumerate(values)) <= 0.02 * labelled
+
+
+def test_every_credential_counts(spark):
+    # Made-up credentials: 3,000 of one form and 40 of another, of which a part of them all would hold few.
+    rng = random.Random(5)
+    many, rare = secrets_of(rng, string.digits, 20, 3000), ["Q-" + v for v in secrets_of(rng, string.ascii_uppercase, 30, 40)]
+    docs = spark.createDataFrame([(f"{rng.choice(WORDS)} token={v}",) for v in many + rare], "text string")
+    automaton, = learn_formats(docs).automata
+    assert automaton.states[0].counts["A"] >= 40
+    assert sum(s.stops for s in automaton.states.values()) == 3040
