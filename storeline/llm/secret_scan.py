@@ -44,10 +44,15 @@ def base_spans(text: str) -> list[tuple[str, int, int, str]]:
     return sorted(found, key=lambda s: (s[1], BASE_KINDS.index(s[0])))
 
 
-def ordinary_words(text: str, base: list[tuple[str, int, int, str]], places: int = 10) -> set[str]:
-    """The first tokens after some evenly spaced places of a text that lie outside the base spans."""
-    found = (TOKEN.search(text, len(text) * i // places) for i in range(places))
-    return {m.group().strip(".") for m in found if m and not any(s < m.end() and m.start() < e for _, s, e, _ in base)}
+def ordinary_words(text: str, base: list[tuple[str, int, int, str]]) -> set[str]:
+    """All tokens of a text that touch none of the base spans."""
+    taken, k, found = sorted((s, e) for _, s, e, _ in base), 0, set()
+    for m in TOKEN.finditer(text):
+        while k < len(taken) and taken[k][1] <= m.start():
+            k += 1
+        if k == len(taken) or taken[k][0] >= m.end():
+            found.add(m.group().strip("."))
+    return found
 
 
 # Character classes and how many characters each holds; any other character stands for itself.

@@ -7,7 +7,7 @@ import string
 
 import pytest
 
-from storeline.llm.secret_scan import find_secrets, learn_formats, redact_secrets
+from storeline.llm.secret_scan import base_spans, find_secrets, learn_formats, ordinary_words, redact_secrets
 
 WORDS = """the committee has approved several documents concerning regional transport between neighbouring cities
 because passengers requested better connections during winter evenings and comfortable waiting rooms
@@ -47,3 +47,8 @@ def test_every_credential_counts(spark):
     automaton, = learn_formats(docs).automata
     assert automaton.states[0].counts["A"] >= 40
     assert sum(s.stops for s in automaton.states.values()) == 3040
+
+
+def test_ordinary_words_are_all_words_outside_credentials():
+    text = "regional newspapers password: observers described. " + "parliament's " * 30 + "transport"  # made up
+    assert ordinary_words(text, base_spans(text)) == {"regional", "newspapers", "described", "parliament", "transport"}
