@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeline.operators import graph
-from storeline.session import materialize
+from storeline.session import materialize, store
 
 DEFAULT_MIN_ORDERS = 20
 
@@ -24,16 +24,20 @@ def frequently_bought_pairs(current: DataFrame, min_orders: int = DEFAULT_MIN_OR
         (F.col("baskets") / F.col("baskets_a")).alias("confidence"))
 
 
-def basket_itemsets(current: DataFrame, min_orders: int = 3, least: int = 3) -> DataFrame:
+def basket_itemsets(current: DataFrame, min_orders: int = 3, least: int = 3, tree_items: int = 50_000) -> DataFrame:
     """Sets of at least ``least`` products that at least ``min_orders`` orders contain, mined with
-    frequent-pattern trees. A set is left out if one more product can join it in just as many orders."""
-    baskets = materialize(current.where("order_id IS NOT NULL AND product_id IS NOT NULL")
+    frequent-pattern trees. A set is left out if one more product can join it in just as many orders.
+
+    A task holds the trees of its share of the products, grown from about ``tree_items`` products in
+    orders; there are more shares for longer feeds, so that memory does not grow with them."""
+    baskets = store(current.where("order_id IS NOT NULL AND product_id IS NOT NULL")
                           .groupBy("order_id").agg(F.collect_set("product_id").alias("items")))
-    total = baskets.count()
+    total, items = baskets.agg(F.count(F.lit(1)), F.sum(F.size("items"))).first()
     if not total:
         return baskets.sparkSession.createDataFrame(
             [], "products array<string>, set_size int, orders bigint, support double, lift double")
-    found = FPGrowth(minSupport=(min_orders - 0.5) / total).fit(baskets).freqItemsets
+    shares = max(8, -(-items // tree_items))
+    found = FPGrowth(minSupport=(min_orders - 0.5) / total, numPartitions=shares).fit(baskets).freqItemsets
     sets = materialize(found.select(F.array_sort("items").alias("products"), F.size("items").alias("set_size"),
                                     F.col("freq").alias("orders")))
     parts = F.explode(F.transform("products", lambda p: F.array_remove("products", p)))

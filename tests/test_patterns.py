@@ -40,6 +40,14 @@ def test_itemsets_equal_brute_force(spark):
     assert copurchase.basket_itemsets(spark.createDataFrame([], "order_id string, product_id string")).collect() == []
 
 
+def test_itemset_trees_are_shared_out_by_feed_length(spark, monkeypatch):
+    shares, mine = [], copurchase.FPGrowth
+    monkeypatch.setattr(copurchase, "FPGrowth", lambda **named: shares.append(named["numPartitions"]) or mine(**named))
+    lines = spark.createDataFrame([(str(i), p) for i in range(30) for p in "abcd"], "order_id string, product_id string")
+    few, many = (copurchase.basket_itemsets(lines, tree_items=n).collect() for n in (1000, 10))
+    assert shares == [8, 12] and few == many and len(few) == 1
+
+
 def test_dependencies_equal_brute_force(spark):
     folder = data_dir("odd")
     got = {(r.feed, r.determinant, r.dependent): r for r in jobs.column_dependencies(spark, folder).collect()}
