@@ -152,10 +152,11 @@ def infer_automaton(tree: dict[int, dict[str, int]], alpha: float = 0.05) -> Aut
             x.visits, x.stops = x.visits + y.visits, x.stops + y.stops
             for k, n in y.counts.items():
                 x.counts[k] = x.counts.get(k, 0) + n
+            for k, below in y.next.items():  # the tree may end above rare steps
                 if k in x.next:
-                    todo.append((x.next[k], y.next[k]))
+                    todo.append((x.next[k], below))
                 else:
-                    x.next[k] = y.next[k]
+                    x.next[k] = below
 
     settled = [0]
     fringe = [(0, k) for k in sorted(states[0].next)]

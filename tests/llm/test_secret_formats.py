@@ -49,6 +49,16 @@ def test_every_credential_counts(spark):
     assert sum(s.stops for s in automaton.states.values()) == 3040
 
 
+def test_rare_steps_at_the_end_of_the_tree(spark):
+    # Made-up credentials that share so few beginnings that the tree ends far above their last characters.
+    values = secrets_of(random.Random(7), "0123456789abcdef", 32, 400)
+    docs = spark.createDataFrame([(f"token={v}",) for v in values], "text string")
+    for detail in (3, 10, 50):
+        formats = learn_formats(docs, detail=detail)
+        assert sum(s.stops for s in formats.automata[0].states.values()) == 400
+        assert sum(formats.automata[0].score(v) >= formats.automata[0].threshold for v in values) >= 392
+
+
 def test_ordinary_words_are_all_words_outside_credentials():
     text = "regional newspapers password: observers described. " + "parliament's " * 30 + "transport"  # made up
     assert ordinary_words(text, base_spans(text)) == {"regional", "newspapers", "described", "parliament", "transport"}
