@@ -134,6 +134,26 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def undelivered_lines(batch: DataFrame, memory: DataFrame | None, keep_for_days: int) -> DataFrame:
+    """Each key's earliest line in a batch, without keys that ``memory`` has as delivered within
+    ``keep_for_days`` before that line."""
+    earliest = first_by_key(batch.withColumnRenamed("landing_file", "source_file").select(*DEDUP_COLUMNS),
+                            LINE_KEY, order=["landed_at"])
+    if memory is None:
+        return earliest
+    keep = F.expr(f"INTERVAL {int(keep_for_days)} DAYS")
+    # A memory folder is labelled with the last landing day of its batch, so folders labelled before the
+    # retention window hold no key still remembered. The batch itself has the first time; asking the
+    # earliest lines for it would read all of them twice.
+    oldest = batch.select(F.min("landed_at")).scalar()
+    e, m = earliest.alias("e"), memory.where(F.col("until_day") >= F.date_sub(F.to_date(oldest - keep), 1)).alias("m")
+    seen = (F.col("e.order_id").eqNullSafe(F.col("m.order_id"))
+            & F.col("e.item_seq").eqNullSafe(F.col("m.item_seq"))
+            & (F.col("m.first_landed") <= F.col("e.landed_at"))
+            & (F.col("m.first_landed") >= F.col("e.landed_at") - keep))
+    return e.join(m, seen, "left_anti")
+
+
 def write_first_deliveries(lines: DataFrame, table_dir: str, memory_dir: str, checkpoint: str,
                            keep_for_days: int = 7) -> None:
     """Append to ``table_dir`` each (order_id, item_seq) key's first delivery,
@@ -147,27 +167,12 @@ def write_first_deliveries(lines: DataFrame, table_dir: str, memory_dir: str, ch
     batch id and overwritten on replay, so a restarted batch writes the same rows.
     """
     spark = lines.sparkSession
-    keep = F.expr(f"INTERVAL {int(keep_for_days)} DAYS")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        earliest = first_by_key(batch.withColumnRenamed("landing_file", "source_file").select(*DEDUP_COLUMNS),
-                                LINE_KEY, order=["landed_at"])
         memory = _read_or_none(spark, memory_dir)
-        fresh = earliest
-        if memory is not None:
-            # A memory folder is labelled with the last landing day of its batch, so
-            # folders labelled before the retention window hold no key still remembered.
-            oldest = earliest.select(F.min("landed_at")).scalar()
-            recent = memory.where((F.col("batch_id") < batch_id)
-                                  & (F.col("until_day") >= F.date_sub(F.to_date(oldest - keep), 1)))
-            e, m = earliest.alias("e"), recent.alias("m")
-            seen = (F.col("e.order_id").eqNullSafe(F.col("m.order_id"))
-                    & F.col("e.item_seq").eqNullSafe(F.col("m.item_seq"))
-                    & (F.col("m.first_landed") <= F.col("e.landed_at"))
-                    & (F.col("m.first_landed") >= F.col("e.landed_at") - keep))
-            fresh = e.join(m, seen, "left_anti")
+        earlier = None if memory is None else memory.where(F.col("batch_id") < batch_id)
         out = f"{table_dir}/batch_id={batch_id}"
-        fresh.write.mode("overwrite").parquet(out)
+        undelivered_lines(batch, earlier, keep_for_days).write.mode("overwrite").parquet(out)
         emitted = spark.read.parquet(out)
         until = emitted.select(F.max(F.to_date("landed_at"))).first()[0]
         if until is not None:

@@ -11,6 +11,7 @@ from storeline import jobs
 from storeline.plans import orders, profiling, quality, sales
 from storeline.plans.bronze import bronze_table
 from storeline.sources import feeds
+from storeline.streaming.orders import undelivered_lines
 from tests.conftest import data_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -65,3 +66,9 @@ def test_filters_reach_the_scan(spark):
     text = plan(profiling.negative_rating_products(products))
     assert "PushedFilters: [IsNotNull(rating_count), LessThan(rating_count,0)]" in text
     assert "ReadSchema: struct<product_id:string,rating_count:int,source_file:string>" in text
+
+
+def test_first_deliveries_of_a_batch_are_read_once(spark):
+    feed = feeds.read_feed(spark, data_dir("sf0.01"), feeds.ORDER_LINE)
+    memory = feed.selectExpr("order_id", "item_seq", "landed_at AS first_landed", "date(landed_at) AS until_day")
+    assert plan(undelivered_lines(feed, memory, 7)).count("[partial_min(struct(") == 1
